@@ -29,6 +29,9 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
             out[c] = pd.to_datetime(s).astype("datetime64[us]")
         elif pd.api.types.is_bool_dtype(s):
             out[c] = s.astype("int64")
+        elif s.dtype == object and s.map(lambda v: isinstance(v, (list, tuple, np.ndarray))).any():
+            out[c] = s.map(lambda v: None if v is None else tuple(round(float(x), 9) if isinstance(x, float) else x
+                                                               for x in v))
     return out
 
 
