@@ -29,3 +29,36 @@ def load_model(spark: SparkSession, path: str, cls: type | None = None):
     if not issubclass(cls, MLReadable):
         raise TypeError(f"{cls.__name__} is not loadable")
     return cls.load(path)
+
+
+def fingerprint(spark: SparkSession, paths) -> str:
+    """Identity of input files (path, size, modification time) through the Hadoop file system API."""
+    import hashlib
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for p in paths:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        fs = path.getFileSystem(conf)
+        for status in fs.listStatus(path):
+            parts.append(f"{status.getPath().toString()}:{status.getLen()}:{status.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()[:16]
+
+
+def stored_model(spark: SparkSession, name: str, key: str, fit, save, load):
+    """Load the model saved under ``name``/``key`` in the work folder, or fit and save it.
+
+    ``key`` must identify the inputs and parameters completely (see ``fingerprint``);
+    jobs that consume another job's fitted model then read it instead of refitting.
+    """
+    from ledgerml.session import work_root
+    path = f"{work_root(spark)}/model-store/{name}-{key}"
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(f"{path}/_COMPLETE")
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath):
+        return load(path)
+    model = fit()
+    save(model, path)
+    fs.create(hpath).close()
+    return model
