@@ -63,10 +63,16 @@ def churn_labels(clean: DataFrame, days_window: int = 90, activity: DataFrame |
 
 def customer_lapse(clean: DataFrame, days_window: int = 90) -> DataFrame:
     """RFM and churn flag per customer, from a single customer aggregate."""
-    act = materialize(customer_activity(clean))
-    scores = rfm(clean, activity=act)
-    labels = churn_labels(clean, days_window, activity=act)
-    return scores.join(labels, "customer", "inner")
+    act = _with_latest(materialize(customer_activity(clean)))
+    cutoff = F.col("latest_ts") - F.make_dt_interval(days=F.lit(days_window))
+    snapshot = F.col("latest_ts") + F.make_dt_interval(days=F.lit(1))
+    return act.select(
+        "customer",
+        elapsed_days(snapshot, F.col("last_ts")).alias("recency"),
+        F.col("frequency").cast("long").alias("frequency"),
+        F.col("monetary").cast("double").alias("monetary"),
+        (F.col("last_ts") <= cutoff).cast("int").alias("churn"),
+    )
 
 
 def attach_group_stats(df: DataFrame, key: str = "customer", value: str = "amount",

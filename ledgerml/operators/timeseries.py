@@ -17,22 +17,25 @@ def _keys(keys: Sequence[str]) -> list[str]:
     return list(keys)
 
 
-def resample_monthly(df: DataFrame, ts: str = "ts", value: str = "amount", keys: Sequence[str] = (),
-                     fill_range: str = "per_key") -> DataFrame:
+def resample_monthly(df: DataFrame, ts: str = "ts", value: str = "amount", keys: Sequence[str] = ()) -> DataFrame:
     """Sum of ``value`` per calendar month as ``(keys..., ds, y)``, ds = month end.
 
-    Months without rows inside each series' range (first to last month) are 0.
-    The sum is a partial-then-final hash aggregate; the month calendar is
-    generated from the per-series first and last month only.
+    Months without rows inside each series' range (its first to last month)
+    are 0. The fact table is scanned once: a partial-then-final aggregate per
+    (keys, month), then one small group per series holding its month sums as
+    a map (bounded by the length of the calendar), from which the full month
+    range is generated. No join.
     """
     keys = _keys(keys)
     month = F.trunc(F.col(ts), "month")
     sums = df.groupBy(*keys, month.alias("__m")).agg(F.sum(value).alias("__y"))
-    spans = sums.groupBy(*keys).agg(F.min("__m").alias("__first"), F.max("__m").alias("__last"))
-    spine = spans.select(*keys, F.explode(F.sequence("__first", "__last", F.expr("INTERVAL 1 MONTH"))).alias("__m"))
-    out = spine.join(sums, on=[*keys, "__m"], how="left")
-    return out.select(*keys, F.last_day("__m").alias("ds"),
-                      F.coalesce(F.col("__y"), F.lit(0.0)).cast("double").alias("y"))
+    per_series = sums.groupBy(*keys).agg(
+        F.map_from_entries(F.collect_list(F.struct("__m", "__y"))).alias("__sums"),
+        F.min("__m").alias("__first"), F.max("__m").alias("__last"))
+    months = per_series.select(*keys, "__sums",
+                               F.explode(F.sequence("__first", "__last", F.expr("INTERVAL 1 MONTH"))).alias("__m"))
+    return months.select(*keys, F.last_day("__m").alias("ds"),
+                         F.coalesce(F.col("__sums")[F.col("__m")], F.lit(0.0)).cast("double").alias("y"))
 
 
 def rolling_mean(series: DataFrame, value: str = "y", order: str = "ds", n: int = 3,
