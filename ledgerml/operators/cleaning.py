@@ -99,3 +99,24 @@ def filter_recent(clean: DataFrame, days: int = 90, ts: str = "ts") -> DataFrame
     """
     latest = clean.select(F.max(ts)).scalar()
     return clean.where(F.col(ts) > latest - F.make_dt_interval(days=F.lit(days)))
+
+
+def trim_strings(df: DataFrame, null_token: str | None = None) -> DataFrame:
+    """Trim all Unicode white space from both ends of every string column.
+
+    With ``null_token``, missing strings become that text (as when text
+    columns are converted with ``str``), so nameless rows form one group.
+    """
+    from pyspark.sql.types import StringType
+    cols = []
+    for f in df.schema.fields:
+        c = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, StringType):
+            c = text_or_token(c, null_token) if null_token is not None else trim_unicode(c)
+        cols.append(c.alias(f.name))
+    return df.select(cols)
+
+
+def fill_missing(df: DataFrame, columns: Sequence[str] | None = None, value=0) -> DataFrame:
+    """Constant imputation of nulls (and NaN in floating columns) in the given or all columns."""
+    return df.fillna(value, subset=list(columns) if columns is not None else None)

@@ -4,7 +4,7 @@ All of them start from one aggregate per customer (last invoice time, row
 count, revenue). Partial aggregation runs before the shuffle, so a customer
 holding a large share of the rows costs one small partial row per task.
 The aggregate is checkpointed once and both the per-customer values and the
-global reference time are read from it, so the invoice table is scanned once.
+global latest invoice time are read from it, so the invoice table is scanned once.
 """
 
 from __future__ import annotations

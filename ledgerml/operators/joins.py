@@ -23,3 +23,9 @@ def join_lookup(big: DataFrame, lookup: DataFrame, on: Sequence[str] | str, how:
     n = lookup.count()
     side = F.broadcast(lookup) if n <= max_broadcast_rows else lookup
     return big.join(side, on=on, how=how)
+
+
+def join_labels(features: DataFrame, labels: DataFrame, key: Sequence[str] | str, default=0) -> DataFrame:
+    """Left-join per-key labels onto a feature table; keys without a label get ``default``."""
+    label_cols = [c for c in labels.columns if c not in ([key] if isinstance(key, str) else list(key))]
+    return join_lookup(features, labels, on=key, how="left").fillna(default, subset=label_cols)

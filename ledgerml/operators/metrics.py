@@ -76,3 +76,17 @@ def baseline(df: DataFrame, y: str) -> DataFrame:
     mean = df.select(F.avg(y)).scalar()
     return df.agg(F.avg(y).alias("target_mean"), F.stddev_pop(y).alias("target_std"),
                   F.avg(F.abs(F.col(y) - mean)).alias("baseline_mae"))
+
+
+def even_grid(df: DataFrame, column: str, points: int = 300) -> DataFrame:
+    """``points`` evenly spaced values from the column's min to its max, both included: (point, value)."""
+    span = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi"))
+    grid = span.select(F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"), "lo", "hi")
+    step = (F.col("hi") - F.col("lo")) / F.lit(max(points - 1, 1))
+    return grid.select(F.col("point").cast("int"), (F.col("lo") + F.col("point") * step).alias(column))
+
+
+def response_curve(df: DataFrame, column: str, score, points: int = 300) -> DataFrame:
+    """A fitted model's response on an even grid of one feature: ``score`` maps a frame with the
+    feature column to one with an added ``prediction`` or ``probability`` column."""
+    return score(even_grid(df, column, points))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerml.functions.strings import map_labels
 from ledgerml.operators import metrics, selection, text
+from ledgerml.session import materialize
 from ledgerml.sources.files import write_table
 from ledgerml.sources.tables import read_table
 
@@ -15,8 +16,12 @@ LABEL_CODES = {"ham": 0, "spam": 1}
 
 
 def load_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages with exact repeated rows counted once, plus ``label_num``."""
-    m = read_table(spark, data_dir, "messages").dropDuplicates()
+    """Messages with exact repeated rows counted once, plus ``label_num``.
+
+    Rows sharing a ``msg_id`` are copies, so de-duplicating on the key alone
+    avoids hashing the message texts.
+    """
+    m = read_table(spark, data_dir, "messages").dropDuplicates(["msg_id"])
     return m.withColumn("label_num", map_labels("label", LABEL_CODES).cast("int"))
 
 
@@ -59,8 +64,8 @@ FROM tok GROUP BY term
 
 def spam_naive_bayes(spark: SparkSession, data_dir: str, alpha: float = 1.0) -> DataFrame:
     """Naive Bayes fitted on all labelled messages; every message with text scored per class."""
-    m = load_messages(spark, data_dir)
-    counts = text.term_counts(m, "msg_id", "message")
+    m = materialize(load_messages(spark, data_dir))
+    counts = materialize(text.term_counts(m, "msg_id", "message"))
     labels = m.where(F.col("label_num").isNotNull()).select("msg_id", "label_num")
     train_counts = counts.join(labels.select("msg_id"), "msg_id", "left_semi")
     priors, weights, vocab = text.fit_naive_bayes(train_counts, labels, "msg_id", "label_num", alpha)
@@ -100,8 +105,8 @@ def spam_classification(spark: SparkSession, data_dir: str, output_dir: str | No
     in test messages, as when a vectoriser is fitted before the split.
     """
     m = load_messages(spark, data_dir).where(F.col("label_num").isNotNull() & F.col("message").isNotNull())
-    m = selection.train_test_split(m, "msg_id", test_size, seed)
-    counts = text.term_counts(m, "msg_id", "message")
+    m = materialize(selection.train_test_split(m, "msg_id", test_size, seed))
+    counts = materialize(text.term_counts(m, "msg_id", "message"))
     vocab = counts.select("term").distinct()
     train_ids = m.where(F.col("split") == "train").select("msg_id", "label_num")
     train_counts = counts.join(train_ids.select("msg_id"), "msg_id", "left_semi")

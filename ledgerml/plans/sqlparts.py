@@ -1,4 +1,4 @@
-"""Shared pieces of the reference SQL (DuckDB dialect)."""
+"""Shared pieces of the DuckDB check queries."""
 
 from ledgerml.functions.strings import WHITESPACE_CODE_POINTS
 

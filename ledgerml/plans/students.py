@@ -163,9 +163,6 @@ def student_pass_logistic(spark: SparkSession, data_dir: str, output_dir: str |
     if output_dir is not None:
         base = output_dir.rstrip("/")
         write_table(metrics.accuracy(out, "pass", "predicted"), f"{base}/test_accuracy")
-        span = s.agg(F.min("study_hours").alias("lo"), F.max("study_hours").alias("hi"))
-        grid = span.select(F.explode(F.sequence(F.lit(0), F.lit(299))).alias("point"), "lo", "hi").select(
-            "point", (F.col("lo") + F.col("point") * (F.col("hi") - F.col("lo")) / 299).alias("study_hours"))
-        write_table(linear.logistic_scores(model, assembler, grid).select("point", "study_hours", "probability"),
-                    f"{base}/probability_curve")
+        curve = metrics.response_curve(s, "study_hours", lambda g: linear.logistic_scores(model, assembler, g))
+        write_table(curve.select("point", "study_hours", "probability"), f"{base}/probability_curve")
     return out

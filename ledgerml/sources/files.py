@@ -51,7 +51,7 @@ def read_tsv(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write with a header row; one folder of part files, written in parallel."""
-    df.write.mode(mode).option("header", True).csv(path)
+    df.write.mode(mode).option("header", True).option("escape", '"').csv(path)
 
 
 def write_json(df: DataFrame, path: str, mode: str = "overwrite") -> None:

@@ -165,3 +165,18 @@ def test_split_windows_fallback_rule(spark):
     assert w600 and all(r.in_sample for r in w600)
     w601 = timeseries.split_windows(series(601)).where(F.col("part") == "validation").collect()
     assert len(w601) == 1 and not w601[0].in_sample
+
+
+def test_trim_strings_and_label_join(spark):
+    from ledgerml.operators.joins import join_labels
+    df = spark.createDataFrame([(" a\t", 1), (None, 2)], "s string, n int")
+    assert [r.s for r in cleaning.trim_strings(df, null_token="nan").collect()] == ["a", "nan"]
+    feats = spark.createDataFrame([("x",), ("y",)], "k string")
+    labels = spark.createDataFrame([("x", 1)], "k string, churn int")
+    assert {r.k: r.churn for r in join_labels(feats, labels, "k").collect()} == {"x": 1, "y": 0}
+
+
+def test_even_grid_includes_both_ends(spark):
+    df = spark.createDataFrame([(2.0,), (5.0,)], "h double")
+    g = metrics.even_grid(df, "h", 4).orderBy("point").collect()
+    assert [r.h for r in g] == [2.0, 3.0, 4.0, 5.0]

@@ -83,7 +83,7 @@ def test_upsert_is_idempotent_and_order_free(spark, tmp_path, small_dir):
     assert len(one) == clean.select("invoice_id").distinct().count()
 
 
-def test_registered_streams_match_reference_sql(spark, mid_dir):
+def test_stream_jobs_match_duckdb_queries(spark, mid_dir):
     from tests.oracle import assert_matches_sql
     for job, sql in [(streams.invoice_stream_clean, streams.INVOICE_STREAM_CLEAN_SQL),
                      (streams.invoice_stream_monthly_revenue, streams.INVOICE_STREAM_MONTHLY_REVENUE_SQL),
