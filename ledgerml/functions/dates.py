@@ -24,22 +24,18 @@ def _col(c) -> Column:
 def parse_timestamp(c) -> Column:
     """Parse trimmed text in one of the accepted layouts; anything else is null.
 
-    Impossible calendar dates (``2023-02-30``) are null as well, because the
-    parts go through ``try_make_timestamp_ntz``.
+    The layouts are fixed-width, so one pattern test picks the layout and the
+    parts are cut out by position. Impossible calendar dates (``2023-02-30``)
+    are null as well, because the parts go through ``try_make_timestamp_ntz``.
     """
     s = _col(c)
 
-    def part(pattern: str, i: int) -> Column:
-        return F.regexp_extract(s, pattern, i).cast("int")
-
-    with_time = F.try_make_timestamp_ntz(
-        part(DATE_TIME_PATTERN, 1), part(DATE_TIME_PATTERN, 2), part(DATE_TIME_PATTERN, 3),
-        part(DATE_TIME_PATTERN, 4), part(DATE_TIME_PATTERN, 5), part(DATE_TIME_PATTERN, 6),
-    )
-    date_only = F.try_make_timestamp_ntz(
-        part(DATE_PATTERN, 1), part(DATE_PATTERN, 2), part(DATE_PATTERN, 3),
-        F.lit(0), F.lit(0), F.lit(0),
-    )
+    def part(start: int, length: int) -> Column:
+        return F.substring(s, start, length).cast("int")
+
+    date = [part(1, 4), part(6, 2), part(9, 2)]
+    with_time = F.try_make_timestamp_ntz(*date, part(12, 2), part(15, 2), part(18, 2))
+    date_only = F.try_make_timestamp_ntz(*date, F.lit(0), F.lit(0), F.lit(0))
     return (F.when(s.rlike(DATE_TIME_PATTERN), with_time)
             .when(s.rlike(DATE_PATTERN), date_only))
 
@@ -68,13 +64,29 @@ def floor_div(c, divisor: int) -> Column:
     return ((x - F.pmod(x, F.lit(divisor))) / F.lit(divisor)).cast("long")
 
 
+def _micros_of_day(ts: Column) -> Column:
+    return (F.hour(ts).cast("long") * 3_600_000_000 + F.minute(ts).cast("long") * 60_000_000
+            + (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("long"))
+
+
+def elapsed_micros(end, start) -> Column:
+    """Microseconds from ``start`` to ``end`` on the wall clock, whatever the session time zone.
+
+    Built from the calendar-day difference and the time of day, so no
+    conversion through a zone (and no daylight-saving shift) is involved.
+    """
+    e, s = _col(end), _col(start)
+    days = F.datediff(F.to_date(e), F.to_date(s)).cast("long")
+    return days * MICROS_PER_DAY + _micros_of_day(e) - _micros_of_day(s)
+
+
 def elapsed_days(end, start) -> Column:
     """Whole 24-hour periods from ``start`` to ``end``, rounded down.
 
     Unlike ``datediff``, which counts midnights, 23:00 to 01:00 two days later
     is one period.
     """
-    return floor_div(F.timestamp_diff("MICROSECOND", _col(start), _col(end)), MICROS_PER_DAY)
+    return floor_div(elapsed_micros(end, start), MICROS_PER_DAY)
 
 
 def month_end(c) -> Column:

@@ -17,6 +17,7 @@ from ledgerml.functions.dates import date_parts, parse_timestamp
 from ledgerml.functions.numeric import parse_amount
 from ledgerml.functions.strings import text_or_token, trim_unicode
 from ledgerml.operators.ranking import number_rows
+from ledgerml.sources.tables import spread
 
 CANONICAL = ["invoice_id", "ts", "customer", "amount", "loaded_at"]
 CLEAN_COLUMNS = CANONICAL + ["year", "month", "day", "year_month"]
@@ -78,6 +79,8 @@ def clean_invoices(raw: DataFrame, date_col: str = "inv_date", amount_col: str =
     df = resolve_column(df, amount_col, contains=("document", "total"))
     if id_col not in df.columns:
         df = number_rows(df, id_col).withColumn(id_col, F.col(id_col).cast("string"))
+    if not df.isStreaming:
+        df = spread(df)
     customer = (text_or_token(F.col(customer_col).cast("string"), null_token)
                 if customer_col in df.columns else F.lit(default_customer))
     loaded = (F.col(loaded_col).cast("timestamp_ntz") if loaded_col in df.columns

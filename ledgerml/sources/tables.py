@@ -12,3 +12,15 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``data_dir``; Catalyst prunes columns and pushes filters."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when a scan yields fewer partitions than there are cores.
+
+    A few large files written as a single row group each are read by one task
+    apiece; a round-robin repartition lets the per-row work that follows
+    (parsing, cleaning) use every core. Inputs of many files are left as they
+    are, since their scan is already parallel.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

@@ -180,3 +180,14 @@ def test_even_grid_includes_both_ends(spark):
     df = spark.createDataFrame([(2.0,), (5.0,)], "h double")
     g = metrics.even_grid(df, "h", 4).orderBy("point").collect()
     assert [r.h for r in g] == [2.0, 3.0, 4.0, 5.0]
+
+
+def test_elapsed_days_ignores_session_time_zone(spark):
+    df = spark.createDataFrame([(dt.datetime(2024, 3, 9, 12), dt.datetime(2024, 3, 10, 12, 0, 0, 500000))],
+                               "a timestamp_ntz, b timestamp_ntz")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert df.select(elapsed_days("b", "a")).first()[0] == 1
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
