@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerml.functions.dates import calendar_features, elapsed_days
 from ledgerml.operators.joins import join_lookup
-from ledgerml.operators.ranking import dense_codes
+from ledgerml.operators.ranking import rank_rows
 from ledgerml.session import materialize
 
 
@@ -97,11 +97,14 @@ def invoice_features(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
     Features: cust_avg, cust_count (the row's own amount included), month,
     dayofweek (Monday 0), is_month_start, is_month_end, customer_enc (0-based
     position of the customer in code-point order). Missing values become 0.
+    The customer statistics and codes form one lookup table (one aggregate,
+    one distributed rank over customers) joined once onto the invoices.
     Returns ``(features, encoder)`` where the encoder maps customer to code.
     """
-    encoder = materialize(dense_codes(clean, "customer", "customer_enc"))
-    with_stats = attach_group_stats(clean, "customer", "amount", "cust_avg", "cust_count")
-    coded = join_lookup(with_stats, encoder, on="customer", how="left")
+    stats = clean.groupBy("customer").agg(F.avg("amount").alias("cust_avg"),
+                                          F.count(F.lit(1)).alias("cust_count"))
+    lookup = materialize(rank_rows(stats, ["customer"], name="customer_enc"))
+    coded = join_lookup(clean, lookup, on="customer", how="left")
     out = coded.select(
         "invoice_id", "ts", "customer", "amount",
         F.coalesce(F.col("cust_avg"), F.lit(0.0)).alias("cust_avg"),
@@ -109,4 +112,4 @@ def invoice_features(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
         *calendar_features("ts"),
         F.coalesce(F.col("customer_enc"), F.lit(0)).cast("int").alias("customer_enc"),
     )
-    return out, encoder
+    return out, lookup.select("customer", F.col("customer_enc").cast("int"))

@@ -20,7 +20,7 @@ from ledgerml.plans.patients import MEASURES
 from ledgerml.session import materialize
 from ledgerml.sources.files import write_table
 from ledgerml.sources.models import fingerprint, save_model, stored_model
-from ledgerml.sources.tables import read_table, table_path
+from ledgerml.sources.tables import read_table, sized_for_iteration, table_path
 
 FEATURES = ["age", "is_male", "bmi", "bp", "tc", "ldl", "hdl", "tch", "ltg", "glu"]
 SEED = 0
@@ -49,7 +49,7 @@ class BoostedRegressor:
         self.mean = train.select(F.avg(label)).first()[0]
         gbt = GBTRegressor(featuresCol="__features", labelCol="__y", maxIter=self.n_trees, maxDepth=self.max_depth,
                            stepSize=self.learning_rate / 2, seed=self.seed, lossType="squared")
-        self.model = gbt.fit(self._prepared(train, label))
+        self.model = gbt.fit(materialize(sized_for_iteration(self._prepared(train, label))))
         return self
 
     def predict(self, df: DataFrame, name: str = "prediction", label: str = "progression") -> DataFrame:

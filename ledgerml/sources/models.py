@@ -46,13 +46,16 @@ def fingerprint(spark: SparkSession, paths) -> str:
 
 
 def stored_model(spark: SparkSession, name: str, key: str, fit, save, load):
-    """Load the model saved under ``name``/``key`` in the work folder, or fit and save it.
+    """Load the model saved under ``name``/``key`` in this application's store, or fit and save it.
 
-    ``key`` must identify the inputs and parameters completely (see ``fingerprint``);
-    jobs that consume another job's fitted model then read it instead of refitting.
+    ``key`` must identify the inputs and parameters completely (see
+    ``fingerprint``); jobs of one application that consume another job's
+    fitted model then read it instead of refitting. The store is scoped to the
+    Spark application, so a new run (possibly with newer code) fits afresh.
     """
     from ledgerml.session import work_root
-    path = f"{work_root(spark)}/model-store/{name}-{key}"
+    app = spark.sparkContext.applicationId
+    path = f"{work_root(spark)}/model-store/{app}/{name}-{key}"
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(f"{path}/_COMPLETE")
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

@@ -24,3 +24,15 @@ def spread(df: DataFrame) -> DataFrame:
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+def sized_for_iteration(df: DataFrame, rows_per_partition: int = 100_000) -> DataFrame:
+    """Coalesce an iterative fit's cached input to about one partition per ``rows_per_partition`` rows.
+
+    Boosting runs several small jobs per round; on small inputs the cost is
+    per-task scheduling, so fewer, fuller partitions are faster. Large inputs
+    keep (at least) one partition per ``rows_per_partition`` rows.
+    """
+    n = df.count()
+    want = max(1, -(-n // rows_per_partition))
+    return df.coalesce(want) if want < df.rdd.getNumPartitions() else df

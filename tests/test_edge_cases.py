@@ -191,3 +191,17 @@ def test_elapsed_days_ignores_session_time_zone(spark):
         assert df.select(elapsed_days("b", "a")).first()[0] == 1
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_bracketed_quantiles_equal_ranked_quantiles(spark):
+    import random
+    rnd = random.Random(5)
+    rows = [("a", float(rnd.randint(0, 20))) for _ in range(3000)] + [("b", rnd.random()) for _ in range(777)] \
+        + [("c", 1.0)] + [("d", None)]
+    long = spark.createDataFrame(rows, "column_name string, value double").where(F.col("value").isNotNull())
+    qs = [0.0, 0.25, 0.5, 0.75, 1.0]
+    fast = {(r.column_name, r.q): r.quantile for r in profiling.exact_quantiles(long, qs).collect()}
+    slow = {(r.column_name, r.q): r.quantile for r in profiling.ranked_quantiles(long, qs).collect()}
+    assert fast.keys() == slow.keys()
+    for k in fast:
+        assert math.isclose(fast[k], slow[k], rel_tol=1e-12, abs_tol=1e-12), k
