@@ -200,7 +200,7 @@ def test_bracketed_quantiles_equal_ranked_quantiles(spark):
         + [("c", 1.0)] + [("d", None)]
     long = spark.createDataFrame(rows, "column_name string, value double").where(F.col("value").isNotNull())
     qs = [0.0, 0.25, 0.5, 0.75, 1.0]
-    fast = {(r.column_name, r.q): r.quantile for r in profiling.exact_quantiles(long, qs).collect()}
+    fast = {(r.column_name, r.q): r.quantile for r in profiling.exact_quantiles(long, qs)[0].collect()}
     slow = {(r.column_name, r.q): r.quantile for r in profiling.ranked_quantiles(long, qs).collect()}
     assert fast.keys() == slow.keys()
     for k in fast:
