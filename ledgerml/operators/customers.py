@@ -75,18 +75,24 @@ def customer_lapse(clean: DataFrame, days_window: int = 90) -> DataFrame:
     )
 
 
+def group_stats(df: DataFrame, key: str = "customer", value: str = "amount",
+                mean_name: str = "cust_mean", count_name: str = "cust_count") -> DataFrame:
+    """Each key's mean and row count of ``value`` (checkpointed: one row per key)."""
+    return materialize(df.groupBy(key).agg(F.avg(value).alias(mean_name), F.count(F.lit(1)).alias(count_name)))
+
+
 def attach_group_stats(df: DataFrame, key: str = "customer", value: str = "amount",
-                       mean_name: str = "cust_mean", count_name: str = "cust_count") -> DataFrame:
+                       mean_name: str = "cust_mean", count_name: str = "cust_count",
+                       stats: DataFrame | None = None) -> DataFrame:
     """Left-join each key's mean and row count of ``value`` back onto the rows."""
-    stats = materialize(df.groupBy(key).agg(F.avg(value).alias(mean_name),
-                                            F.count(F.lit(1)).alias(count_name)))
+    stats = stats if stats is not None else group_stats(df, key, value, mean_name, count_name)
     return join_lookup(df, stats, on=key, how="left")
 
 
 def ratio_to_group_mean(clean: DataFrame, key: str = "customer", value: str = "amount",
-                        epsilon: float = 1e-6) -> DataFrame:
+                        epsilon: float = 1e-6, stats: DataFrame | None = None) -> DataFrame:
     """``value / (group mean + epsilon)``; null when that denominator is exactly 0."""
-    with_stats = attach_group_stats(clean, key, value)
+    with_stats = attach_group_stats(clean, key, value, stats=stats)
     denom = F.col("cust_mean") + F.lit(epsilon)
     return with_stats.withColumn("ratio", F.when(denom != 0, F.col(value) / denom))
 
