@@ -24,8 +24,11 @@ def term_counts(df: DataFrame, doc: str, text: str) -> DataFrame:
 
 
 def vocabulary(counts: DataFrame, doc: str) -> DataFrame:
-    """``(term, term_index, doc_count)``; index is the 0-based code-point rank of the term."""
-    docs = counts.groupBy("term").agg(F.count_distinct(doc).alias("doc_count"))
+    """``(term, term_index, doc_count)``; index is the 0-based code-point rank of the term.
+
+    ``counts`` has one row per (doc, term), so a term's row count is its document count.
+    """
+    docs = counts.groupBy("term").agg(F.count(F.lit(1)).alias("doc_count"))
     ranked = rank_rows(docs, ["term"], name="term_index")
     return ranked.select("term", F.col("term_index").cast("int"), F.col("doc_count").cast("long"))
 

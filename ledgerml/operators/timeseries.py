@@ -40,7 +40,11 @@ def resample_monthly(df: DataFrame, ts: str = "ts", value: str = "amount", keys:
 
 def rolling_mean(series: DataFrame, value: str = "y", order: str = "ds", n: int = 3,
                  keys: Sequence[str] = (), name: str = "ma3") -> DataFrame:
-    """Trailing mean of up to ``n`` observations, partial windows included."""
+    """Trailing mean of up to ``n`` observations, partial windows included.
+
+    Without ``keys`` the whole frame is one series in one window partition, which
+    is meant for a single short series such as the monthly revenue.
+    """
     w = Window.partitionBy(*keys).orderBy(order).rowsBetween(1 - n, 0) if keys else \
         Window.orderBy(order).rowsBetween(1 - n, 0)
     return series.withColumn(name, F.avg(value).over(w))
@@ -48,7 +52,7 @@ def rolling_mean(series: DataFrame, value: str = "y", order: str = "ds", n: int
 
 def tail_mean(series: DataFrame, value: str = "y", order: str = "ds", n: int = 3,
               keys: Sequence[str] = ()) -> DataFrame:
-    """Per series: its last ``order`` value and the mean of its last ``n`` values."""
+    """Per series: its last ``order`` value and the mean of its last ``n`` values (``keys`` as in ``rolling_mean``)."""
     keys = _keys(keys)
     w = Window.partitionBy(*keys).orderBy(F.col(order).desc()) if keys else Window.orderBy(F.col(order).desc())
     last = series.withColumn("__r", F.row_number().over(w)).where(F.col("__r") <= n)

@@ -120,7 +120,7 @@ def spam_classification(spark: SparkSession, data_dir: str, output_dir: str | No
         cm = metrics.confusion_matrix(out, "label_num", "predicted")
         write_table(cm, f"{base}/confusion_matrix")
         write_table(metrics.classification_report(cm), f"{base}/classification_report")
-        write_table(vocab, f"{base}/model/vocabulary")
-        write_table(priors, f"{base}/model/priors")
-        write_table(weights, f"{base}/model/weights")
+        write_table(vocab, f"{base}/spam_model/vocabulary")
+        write_table(priors, f"{base}/spam_model/priors")
+        write_table(weights, f"{base}/spam_model/weights")
     return out
