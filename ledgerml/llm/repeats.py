@@ -31,7 +31,7 @@ GRAM = 64
 MAX_SURROUNDINGS = 20_000
 
 # Bytes of surroundings that are sorted in one go.
-SORT_BYTES = 1 << 21
+SORT_BYTES = 1 << 19
 
 # A surrounding is packed into a long: its first string's start, then two offsets of 12 bits.
 _BITS = 12
@@ -189,7 +189,7 @@ def _sorted_spans(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame
                 for m in members:
                     start, more = m["place"] >> 2 * _BITS, (m["place"] >> _BITS) & ((1 << _BITS) - 1)
                     out.append((doc, m["anchor"], m["place"], m["n"], text[start: start + more + length]))
-                    if len(out) == 20_000:
+                    if len(out) == 5_000:
                         yield pd.DataFrame(out, columns=["doc", "anchor", "place", "n", "bytes"])
                         out = []
             yield pd.DataFrame(out, columns=["doc", "anchor", "place", "n", "bytes"])

@@ -1,7 +1,7 @@
 """Texts of an Arrow batch as one byte array, with word spans and polynomial hashes.
 
 The operators that look at every byte of a corpus work on numpy arrays over many
-texts at once. A batch is cut into chunks of about a megabyte (or one text, if that
+texts at once. A batch is cut into chunks of about half a megabyte (or one text, if that
 is longer), so memory stays bounded whatever the batch size.
 """
 
@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 19
 
 # Any odd multiplier is invertible modulo 2**64, which lets a hash of an inner span be
 # taken from two prefix hashes.
