@@ -72,7 +72,8 @@ def _features(column: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
         bucket, text = _subwords(data, offsets)
         keys, n = np.unique(text * BUCKETS + bucket, return_counts=True)
         cuts = np.searchsorted(keys, np.arange(end - first + 1) * BUCKETS)
-        out += [(keys[a:b] % BUCKETS, n[a:b] / max(1, n[a:b].sum())) for a, b in zip(cuts, cuts[1:])]
+        shares = (n / np.repeat(np.maximum(np.add.reduceat(np.r_[n, 0], cuts[:-1]), 1), np.diff(cuts))).astype(np.float32)
+        out += [((keys[a:b] % BUCKETS).astype(np.int32), shares[a:b].copy()) for a, b in zip(cuts, cuts[1:])]
     return out
 
 

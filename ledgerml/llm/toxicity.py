@@ -96,13 +96,15 @@ class _Sample:
     @classmethod
     def of(cls, texts: pa.Array, y: np.ndarray, corpus: np.ndarray) -> _Sample:
         parts = []
-        for first, end, data, offsets in tb.chunks(texts):
+        for begin, end, data, offsets in tb.chunks(texts):
             b = _Bytes(data, offsets, ORDER)
-            parts.append((b.runs(ORDER), b.runs(ORDER - 1, 1), b.runs(SHARED_ORDER), b.runs(SHARED_ORDER - 1, 1),
-                          y[first:end][b.text]))
-        run, context, short, short_context, label = (np.concatenate(p) for p in zip(*parts))
+            run, first, which = np.unique(b.runs(ORDER), return_index=True, return_inverse=True)
+            toxic = np.bincount(which, weights=y[begin:end][b.text], minlength=len(run))
+            parts.append((run, b.runs(ORDER - 1, 1)[first], b.runs(SHARED_ORDER)[first], b.runs(SHARED_ORDER - 1, 1)[first],
+                          np.bincount(which, minlength=len(run)) - toxic, toxic))
+        run, context, short, short_context, *by_class = (np.concatenate(p) for p in zip(*parts))
         _, first, which = np.unique(run, return_index=True, return_inverse=True)
-        counts = np.stack([np.bincount(which[label == c], minlength=len(first)) for c in (0, 1)])
+        counts = np.stack([np.bincount(which, weights=n, minlength=len(first)) for n in by_class])
         contexts, number = np.unique(context[first], return_inverse=True)
         _, short_number = np.unique(short_context[first], return_inverse=True)
         kinds, at = np.unique(short[first], return_index=True)
