@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 _SPACE_AFTER_SPACE = re.compile(r"\s ")
 
 # Encoded words that a Python worker remembers; the memory starts anew when it is full.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 120_000
 
 
 def _byte_letters() -> dict[str, int]:
@@ -191,19 +191,25 @@ def encode_texts(docs: DataFrame, vocabulary_file: str, text_col: str = "text",
     """
     with open(vocabulary_file, encoding="utf-8") as f:
         vocabulary = docs.sparkSession.sparkContext.broadcast(f.read())
-    fields = "n_tokens long, ids_sha256 string, decoded_sha256 string" + ", token_ids array<int>" * keep_ids
+    fields = "n_tokens: bigint, ids_sha256: string, decoded_sha256: string" + ", token_ids: array<int>" * keep_ids
 
-    @F.pandas_udf(fields)
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf(f"struct<{fields}>")
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(vocabulary.value)
         for texts in batches:
-            rows = []
+            n_tokens, hashes, decoded, kept = [], [], [], []
             for text in texts:
-                ids = encoder.encode(text or "")
-                row = (len(ids) // 4, hashlib.sha256(ids).hexdigest(),
-                       hashlib.sha256(encoder.decode(ids).encode("utf-8")).hexdigest())
-                rows.append((*row, np.frombuffer(ids, dtype="<i4")) if keep_ids else row)
-            yield pd.DataFrame(rows, columns=[f.split()[0] for f in fields.split(", ")])
+                ids = encoder.encode(text.as_py() or "")
+                n_tokens.append(len(ids) // 4)
+                hashes.append(hashlib.sha256(ids).hexdigest())
+                decoded.append(hashlib.sha256(encoder.decode(ids).encode("utf-8")).hexdigest())
+                if keep_ids:
+                    kept.append(ids)
+            columns = [pa.array(n_tokens, pa.int64()), pa.array(hashes, pa.string()), pa.array(decoded, pa.string())]
+            if keep_ids:
+                ends = np.concatenate([[0], np.cumsum(n_tokens)]).astype(np.int32)
+                columns.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(kept), "<i4"))))
+            yield pa.StructArray.from_arrays(columns, names=[f.split(":")[0] for f in fields.split(", ")])
 
     added = ["n_tokens", *["token_ids"] * keep_ids, "ids_sha256", "decoded_sha256"]
     data = docs.drop("n_tokens", "token_ids", "ids_sha256", "decoded_sha256")

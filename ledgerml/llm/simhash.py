@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,9 +46,9 @@ def fingerprint(text: str | None, shingle: int = 3) -> int:
 def with_fingerprints(docs: DataFrame, name: str, text_col: str = "text", shingle: int = 3) -> DataFrame:
     """Add the fingerprint of each whole text as a signed long with the same bits."""
 
-    @F.pandas_udf("long")
-    def prints(texts: pd.Series) -> pd.Series:
-        return pd.Series(np.array([fingerprint(t, shingle) for t in texts], dtype=np.uint64).view(np.int64))
+    @F.arrow_udf("long")
+    def prints(texts: pa.Array) -> pa.Array:
+        return pa.array(np.array([fingerprint(t.as_py(), shingle) for t in texts], dtype=np.uint64).view(np.int64))
 
     return docs.withColumn(name, prints(F.col(text_col)))
 
