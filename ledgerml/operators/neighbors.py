@@ -2,8 +2,8 @@
 
 Training rows are bucketed on their widest feature (the one with the largest
 spread). A query is compared only with rows in buckets around its own; the
-result is exact as soon as the k-th best distance found is no larger than the
-distance from the query to the nearest unsearched bucket. Queries that are not
+result is exact as soon as the k-th best distance found is smaller than the
+distance from the query to the nearest unsearched bucket, where a row could tie. Queries that are not
 yet settled search a doubled range of buckets in the next round, until the
 range covers every bucket. Ties go to the smaller id.
 """
@@ -59,7 +59,7 @@ def knn_join(queries: DataFrame, train: DataFrame, features: Sequence[str], key:
         summary = best.groupBy("__q").agg(F.max("dist2").alias("kth"), F.count(F.lit(1)).alias("found"),
                                           F.first(margin).alias("margin"), covers_all.alias("covers_all"))
         settled_ids = summary.where(F.col("covers_all") | ((F.col("found") >= F.lit(min(k, n_train)))
-                                                           & (F.col("kth") <= F.col("margin") * F.col("margin"))))
+                                                           & (F.col("kth") < F.col("margin") * F.col("margin"))))
         settled = materialize(best.join(settled_ids.select("__q"), "__q", "left_semi"))
         results = settled if results is None else results.unionByName(settled)
         pending = materialize(pending.join(settled.select("__q").distinct(), "__q", "left_anti"))

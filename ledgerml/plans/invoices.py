@@ -160,8 +160,8 @@ CUSTOMER_DISTINCT_SQL = with_clean("SELECT DISTINCT customer FROM clean")
 
 
 def customer_count_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """HyperLogLog estimate of distinct customers (2% relative std) and the exact row count."""
-    est = profiling.approx_distinct(load_clean(spark, data_dir), "customer", rsd=0.02)
+    """HyperLogLog estimate of distinct customers (1% relative std) and the exact row count."""
+    est = profiling.approx_distinct(load_clean(spark, data_dir), "customer", rsd=0.01)
     return est.select(F.col("distinct").alias("customers"), "rows")
 
 

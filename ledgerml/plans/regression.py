@@ -96,7 +96,7 @@ def patient_gbt(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     if output_dir is not None:
         base = output_dir.rstrip("/")
         write_table(metrics.regression_metrics(out, "progression", "prediction"), f"{base}/test_metrics")
-        save_model(model.model, f"{base}/progression_model")
+        model.save(f"{base}/progression_model")
     return out
 
 
@@ -214,6 +214,6 @@ def patient_regression_report(spark: SparkSession, data_dir: str, output_dir: st
         tr, te = model.staged_mse(train), model.staged_mse(test)
         write_table(spark.createDataFrame([(i + 1, float(a), float(c)) for i, (a, c) in enumerate(zip(tr, te))],
                                           "round int, train_mse double, test_mse double"), f"{base}/staged_loss")
-        save_model(model.model, f"{base}/progression_model")
+        model.save(f"{base}/progression_model")
         write_table(report, f"{base}/report")
     return report

@@ -17,12 +17,16 @@ from ledgerml.operators.cleaning import CANONICAL
 from ledgerml.plans.invoices import load_clean
 from ledgerml.plans.sqlparts import with_clean
 from ledgerml.session import fresh_dir
-from ledgerml.sources.tables import read_table
+from ledgerml.sources.tables import read_table, table_path
 from ledgerml.streaming import jobs
 
 
 def _stream(spark: SparkSession, data_dir: str, table: str):
+    """The table's files as a stream, whether it is one file or a folder of part files."""
     schema = read_table(spark, data_dir, table).schema
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, table))
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return jobs.source(spark, table_path(data_dir, table), schema)
     return jobs.source(spark, data_dir, schema, glob=f"{table}.parquet")
 
 
