@@ -15,7 +15,7 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_amount(c, default: float = 0.0) -> Column:
+def parse_amount(c, default: float | None = 0.0) -> Column:
     """Read trimmed text as a finite number; anything else gives ``default``.
 
     Thousands separators, currency signs, junk, empty text, null and values

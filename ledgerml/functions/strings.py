@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Unicode White_Space code points: tab, line feed, vertical tab, form feed,
 # carriage return, space, next line, no-break space, ogham space mark,
@@ -34,6 +36,17 @@ def text_or_token(c, token: str = "nan") -> Column:
     return F.coalesce(trim_unicode(c), F.lit(token))
 
 
+@F.pandas_udf(StringType())
+def compose(s: pd.Series) -> pd.Series:
+    """Canonical composition (NFC), so that a letter and its accent are one character."""
+    return s.str.normalize("NFC")
+
+
+def spelling_key(c) -> Column:
+    """Equal for texts that differ only in case, white space or Unicode composition."""
+    return compose(F.upper(F.regexp_replace(_col(c), f"[{WHITESPACE}]+", " ")))
+
+
 def tokenize(c) -> Column:
     """Lower-cased terms of a text as an array, in order of appearance."""
     return F.regexp_extract_all(F.lower(_col(c)), F.lit(TOKEN_PATTERN), 0)

@@ -50,11 +50,11 @@ def _as_timestamp(df: DataFrame, column: str) -> Column:
     return parse_timestamp(trim_unicode(F.col(column).cast("string")))
 
 
-def _as_amount(df: DataFrame, column: str) -> Column:
+def _as_amount(df: DataFrame, column: str, default: float | None = 0.0) -> Column:
     if isinstance(df.schema[column].dataType, NumericType):
         x = F.col(column).cast("double")
-        return F.when(F.abs(x) < F.lit(float("inf")), x).otherwise(F.lit(0.0))
-    return parse_amount(trim_unicode(F.col(column)))
+        return F.when(F.abs(x) < F.lit(float("inf")), x).otherwise(F.lit(default))
+    return parse_amount(trim_unicode(F.col(column)), default)
 
 
 def clean_invoices(raw: DataFrame, date_col: str = "inv_date", amount_col: str = "document_total",
@@ -95,6 +95,13 @@ def clean_invoices(raw: DataFrame, date_col: str = "inv_date", amount_col: str =
     return typed.select(*CANONICAL, *date_parts("ts"))
 
 
+def unreadable_invoices(raw: DataFrame, date_col: str = "inv_date", amount_col: str = "document_total") -> DataFrame:
+    """Raw rows, unchanged, with ``bad_date`` or ``bad_amount`` true by the rules of ``clean_invoices``."""
+    flagged = raw.withColumns({"bad_date": _as_timestamp(raw, date_col).isNull(),
+                               "bad_amount": _as_amount(raw, amount_col, default=None).isNull()})
+    return flagged.where(F.col("bad_date") | F.col("bad_amount"))
+
+
 def filter_recent(clean: DataFrame, days: int = 90, ts: str = "ts") -> DataFrame:
     """Rows strictly after (largest ts - ``days`` days).
 

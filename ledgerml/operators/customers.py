@@ -9,10 +9,13 @@ global latest invoice time are read from it, so the invoice table is scanned onc
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerml.functions.dates import calendar_features, elapsed_days
+from ledgerml.functions.strings import spelling_key
 from ledgerml.operators.joins import join_lookup
 from ledgerml.operators.ranking import rank_rows
 from ledgerml.session import materialize
@@ -54,6 +57,21 @@ def rfm(clean: DataFrame, snapshot=None, activity: DataFrame | None = None) -> D
     )
 
 
+def rfm_as_of(clean: DataFrame, days_window: int = 90) -> DataFrame:
+    """``rfm`` of the invoices up to ``days_window`` days before the latest, as a churn model may see them."""
+    latest = clean.select(F.max("ts")).scalar()
+    return rfm(clean.where(F.col("ts") <= latest - F.make_dt_interval(days=F.lit(days_window))))
+
+
+def merge_names(clean: DataFrame) -> DataFrame:
+    """``(customer, merged_customer, frequency)``: names that differ only in case, white space or
+    Unicode composition share the most frequent one (ties: the first by code point)."""
+    names = clean.groupBy("customer").agg(F.count(F.lit(1)).alias("frequency"))
+    names = materialize(names.withColumn("__key", spelling_key("customer")))
+    best = names.groupBy("__key").agg(F.min(F.struct(-F.col("frequency"), F.col("customer"))).alias("__best"))
+    return names.join(best, "__key").select("customer", F.col("__best.customer").alias("merged_customer"), "frequency")
+
+
 def churn_labels(clean: DataFrame, days_window: int = 90, activity: DataFrame | None = None) -> DataFrame:
     """churn = 1 when the customer has no invoice strictly after (largest ts - days_window)."""
     act = _with_latest(activity if activity is not None else materialize(customer_activity(clean)))
@@ -97,25 +115,32 @@ def ratio_to_group_mean(clean: DataFrame, key: str = "customer", value: str = "a
     return with_stats.withColumn("ratio", F.when(denom != 0, F.col(value) / denom))
 
 
-def invoice_features(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Per-invoice regression features and the customer encoder.
+def fit_customer_lookup(rows: DataFrame) -> DataFrame:
+    """Each customer's mean amount, row count and 0-based position in code-point order."""
+    stats = rows.groupBy("customer").agg(F.avg("amount").alias("cust_avg"), F.count(F.lit(1)).alias("cust_count"))
+    return materialize(rank_rows(stats, ["customer"], name="customer_enc"))
 
-    Features: cust_avg, cust_count (the row's own amount included), month,
-    dayofweek (Monday 0), is_month_start, is_month_end, customer_enc (0-based
-    position of the customer in code-point order). Missing values become 0.
-    The customer statistics and codes form one lookup table (one aggregate,
-    one distributed rank over customers) joined once onto the invoices.
-    Returns ``(features, encoder)`` where the encoder maps customer to code.
-    """
-    stats = clean.groupBy("customer").agg(F.avg("amount").alias("cust_avg"),
-                                          F.count(F.lit(1)).alias("cust_count"))
-    lookup = materialize(rank_rows(stats, ["customer"], name="customer_enc"))
+
+def apply_customer_lookup(clean: DataFrame, lookup: DataFrame, unseen: int = 0, keep: Sequence[str] = ()) -> DataFrame:
+    """Regression features of each invoice; customers missing in ``lookup`` get 0, 0 and the code ``unseen``."""
     coded = join_lookup(clean, lookup, on="customer", how="left")
-    out = coded.select(
-        "invoice_id", "ts", "customer", "amount",
+    return coded.select(
+        "invoice_id", "ts", "customer", "amount", *keep,
         F.coalesce(F.col("cust_avg"), F.lit(0.0)).alias("cust_avg"),
         F.coalesce(F.col("cust_count"), F.lit(0)).cast("long").alias("cust_count"),
         *calendar_features("ts"),
-        F.coalesce(F.col("customer_enc"), F.lit(0)).cast("int").alias("customer_enc"),
+        F.coalesce(F.col("customer_enc"), F.lit(unseen)).cast("int").alias("customer_enc"),
     )
-    return out, lookup.select("customer", F.col("customer_enc").cast("int"))
+
+
+def invoice_features(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per-invoice regression features and the customer encoder.
+
+    Features: cust_avg, cust_count (the row's own amount included), month,
+    dayofweek (Monday 0), is_month_start, is_month_end, customer_enc. The
+    customer statistics and codes form one lookup table (one aggregate, one
+    distributed rank over customers) joined once onto the invoices.
+    Returns ``(features, encoder)`` where the encoder maps customer to code.
+    """
+    lookup = fit_customer_lookup(clean)
+    return apply_customer_lookup(clean, lookup), lookup.select("customer", F.col("customer_enc").cast("int"))

@@ -108,21 +108,22 @@ def split_windows(series: DataFrame, steps: int = 30, train_frac: float = 0.95,
     built inside each part. When validation yields no window, windows from the
     training values at positions floor(fallback_frac * n_train) onward are used
     and flagged ``in_sample``. All windows are lag windows of the whole series
-    selected by position, so one window pass serves every part.
+    selected by position: one window pass, and a row goes to every part it belongs to.
     """
     win = lag_windows(series, steps, key, ts, value)
     n_train = F.floor(F.col("n") * F.lit(train_frac))
     win = win.withColumn("n_train", n_train.cast("long"))
-    has_validation = (F.col("n") - F.col("n_train")) > steps
+    pos, has_validation = F.col("pos"), (F.col("n") - F.col("n_train")) > steps
     start = F.floor(F.col("n_train") * F.lit(fallback_frac))
-    train = win.where(F.col("pos") < F.col("n_train")).select(
-        key, F.lit("train").alias("part"), ts, F.lit(False).alias("in_sample"), "features", "label")
-    val = win.where(has_validation & (F.col("pos") >= F.col("n_train") + steps)).select(
-        key, F.lit("validation").alias("part"), ts, F.lit(False).alias("in_sample"), "features", "label")
-    fallback = win.where(~has_validation & (F.col("pos") < F.col("n_train"))
-                         & (F.col("pos") >= start + steps)).select(
-        key, F.lit("validation").alias("part"), ts, F.lit(True).alias("in_sample"), "features", "label")
-    return train.unionByName(val).unionByName(fallback)
+    in_train = pos < F.col("n_train")
+    parts = F.array_compact(F.array(
+        F.when(in_train, F.struct(F.lit("train").alias("part"), F.lit(False).alias("in_sample"))),
+        F.when(has_validation & (pos >= F.col("n_train") + steps),
+               F.struct(F.lit("validation").alias("part"), F.lit(False).alias("in_sample"))),
+        F.when(~has_validation & in_train & (pos >= start + steps),
+               F.struct(F.lit("validation").alias("part"), F.lit(True).alias("in_sample")))))
+    return win.withColumn("__p", F.explode(parts)).select(
+        key, "__p.part", ts, "__p.in_sample", "features", "label")
 
 
 def minmax_params(series: DataFrame, key: str = "symbol", value: str = "close") -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ledgerml.operators import cleaning, customers, profiling, timeseries
 from ledgerml.plans.sqlparts import with_clean
-from ledgerml.sources.files import write_table
+from ledgerml.session import fresh_dir
+from ledgerml.sources.files import written
 from ledgerml.sources.models import save_model
 from ledgerml.sources.tables import read_table
 
@@ -17,19 +18,12 @@ def load_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_invoices(read_table(spark, data_dir, "invoices"))
 
 
-def _maybe_write(df: DataFrame, output_dir: str | None, name: str) -> DataFrame:
-    if output_dir is None:
-        return df
-    path = f"{output_dir.rstrip('/')}/{name}"
-    write_table(df, path)
-    return df.sparkSession.read.parquet(path)
-
-
 # ------------------------------------------------------------------ the canonical table
 
 def invoice_clean(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Raw export to typed invoices (see ``cleaning.clean_invoices``); optionally written."""
-    return _maybe_write(load_clean(spark, data_dir), output_dir, "invoices_clean")
+    """Raw export to typed invoices (see ``cleaning.clean_invoices``)."""
+    output_dir = output_dir or fresh_dir(spark, "invoice-clean")
+    return written(load_clean(spark, data_dir), f"{output_dir}/invoices_clean")
 
 
 INVOICE_CLEAN_SQL = with_clean("SELECT * FROM clean")
@@ -60,6 +54,12 @@ UNION ALL SELECT 'loaded_at', 'timestamp_ntz', count(loaded_at), count(*) FROM i
 """
 
 
+def invoice_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Raw invoice rows whose date or amount can't be read: cleaning drops the first and counts the second as 0."""
+    output_dir = output_dir or fresh_dir(spark, "invoice-quarantine")
+    return written(cleaning.unreadable_invoices(read_table(spark, data_dir, "invoices")), f"{output_dir}/quarantine")
+
+
 def invoice_duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows, and raw rows that repeat an earlier row exactly."""
     return profiling.duplicate_count(read_table(spark, data_dir, "invoices"))
@@ -109,7 +109,8 @@ def invoice_amount_quantiles_approx(spark: SparkSession, data_dir: str) -> DataF
 
 def customer_rfm(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Recency (days to the day after the last invoice), frequency (rows) and monetary per customer."""
-    return _maybe_write(customers.rfm(load_clean(spark, data_dir)), output_dir, "rfm")
+    output_dir = output_dir or fresh_dir(spark, "customer-rfm")
+    return written(customers.rfm(load_clean(spark, data_dir)), f"{output_dir}/rfm")
 
 
 CUSTOMER_RFM_SQL = with_clean("""
@@ -124,8 +125,8 @@ FROM act, snap""")
 def customer_churn_labels(spark: SparkSession, data_dir: str, days_window: int = 90,
                           output_dir: str | None = None) -> DataFrame:
     """churn = 1 for customers without an invoice in the last ``days_window`` days of the data."""
-    return _maybe_write(customers.churn_labels(load_clean(spark, data_dir), days_window), output_dir,
-                        "churn_labels")
+    output_dir = output_dir or fresh_dir(spark, "customer-churn-labels")
+    return written(customers.churn_labels(load_clean(spark, data_dir), days_window), f"{output_dir}/churn_labels")
 
 
 CUSTOMER_CHURN_LABELS_SQL = with_clean("""
@@ -151,6 +152,28 @@ SELECT customer,
 FROM act, lim""")
 
 
+def customer_rfm_as_of(spark: SparkSession, data_dir: str, days_window: int = 90) -> DataFrame:
+    """Recency, frequency and monetary value as they stood ``days_window`` days before the last invoice."""
+    return customers.rfm_as_of(load_clean(spark, data_dir), days_window)
+
+
+CUSTOMER_RFM_AS_OF_SQL = with_clean("""
+, past AS (SELECT * FROM clean WHERE ts <= (SELECT max(ts) FROM clean) - INTERVAL 90 DAY)
+, act AS (SELECT customer, max(ts) AS last_ts, count(*) AS frequency, sum(amount) AS monetary
+          FROM past GROUP BY customer)
+, snap AS (SELECT max(last_ts) + INTERVAL 1 DAY AS snapshot FROM act)
+SELECT customer, CAST(date_diff('microsecond', last_ts, snapshot) // 86400000000 AS BIGINT) AS recency,
+       frequency, monetary
+FROM act, snap""")
+
+
+def customer_name_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every spelling of a customer with its most frequent spelling, so that revenue isn't split by typing."""
+    output_dir = output_dir or fresh_dir(spark, "customer-name-merge")
+    named = read_table(spark, data_dir, "invoices").where(F.col("customer_name").isNotNull())
+    return written(customers.merge_names(cleaning.clean_invoices(named)), f"{output_dir}/customer_names")
+
+
 def customer_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct cleaned customer names (exact after trimming; 'nan' included)."""
     return profiling.distinct_values(load_clean(spark, data_dir), "customer")
@@ -190,10 +213,10 @@ FROM clean c JOIN m ON c.customer = m.customer""")
 
 
 def invoice_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Per-invoice regression features; the customer encoder is saved when ``output_dir`` is given."""
+    """Per-invoice regression features; the customer encoder is saved with them."""
+    output_dir = output_dir or fresh_dir(spark, "invoice-features")
     features, encoder = customers.invoice_features(load_clean(spark, data_dir))
-    if output_dir is not None:
-        save_model(encoder, f"{output_dir.rstrip('/')}/customer_encoder")
+    save_model(encoder, f"{output_dir.rstrip('/')}/customer_encoder")
     return features
 
 
@@ -218,7 +241,8 @@ def monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_revenue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Total revenue per calendar month (ds = month end), with empty months as 0."""
-    return _maybe_write(monthly_series(spark, data_dir), output_dir, "monthly_timeseries")
+    output_dir = output_dir or fresh_dir(spark, "monthly-revenue")
+    return written(monthly_series(spark, data_dir), f"{output_dir}/monthly_timeseries")
 
 
 MONTHLY_REVENUE_SQL = with_clean("""
@@ -251,9 +275,11 @@ REVENUE_ROLLING_MEAN_SQL = MONTHLY_REVENUE_SQL.replace(
     "SELECT CAST(last_day(span.m) AS DATE) AS ds, coalesce(s.y, 0.0) AS y\nFROM span LEFT JOIN s ON span.m = s.m) t")
 
 
-def revenue_forecast_naive(spark: SparkSession, data_dir: str, periods: int = 12) -> DataFrame:
+def revenue_forecast_naive(spark: SparkSession, data_dir: str, periods: int = 12,
+                           output_dir: str | None = None) -> DataFrame:
     """Mean of the last three months, repeated for the next ``periods`` month ends."""
-    return timeseries.forecast_naive(monthly_series(spark, data_dir), periods)
+    output_dir = output_dir or fresh_dir(spark, "revenue-forecast-naive")
+    return written(timeseries.forecast_naive(monthly_series(spark, data_dir), periods), f"{output_dir}/naive_forecast")
 
 
 REVENUE_FORECAST_NAIVE_SQL = MONTHLY_REVENUE_SQL.replace(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerml.functions.strings import map_labels
 from ledgerml.operators import metrics, selection, text
-from ledgerml.session import materialize
+from ledgerml.session import fresh_dir, materialize
 from ledgerml.sources.files import write_table
 from ledgerml.sources.tables import read_table
 
@@ -15,14 +15,17 @@ from ledgerml.sources.tables import read_table
 LABEL_CODES = {"ham": 0, "spam": 1}
 
 
+def with_label_number(messages: DataFrame) -> DataFrame:
+    return messages.withColumn("label_num", map_labels("label", LABEL_CODES).cast("int"))
+
+
 def load_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages with exact repeated rows counted once, plus ``label_num``.
 
     Rows sharing a ``msg_id`` are copies, so de-duplicating on the key alone
     avoids hashing the message texts.
     """
-    m = read_table(spark, data_dir, "messages").dropDuplicates(["msg_id"])
-    return m.withColumn("label_num", map_labels("label", LABEL_CODES).cast("int"))
+    return with_label_number(read_table(spark, data_dir, "messages").dropDuplicates(["msg_id"]))
 
 
 def message_label_recode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,11 +73,36 @@ def spam_naive_bayes(spark: SparkSession, data_dir: str, alpha: float = 1.0) ->
     train_counts = counts.join(labels.select("msg_id"), "msg_id", "left_semi")
     priors, weights, vocab = text.fit_naive_bayes(train_counts, labels, "msg_id", "label_num", alpha)
     docs = m.where(F.col("message").isNotNull()).select("msg_id")
-    scores = text.naive_bayes_scores(docs, counts, priors, weights, vocab, "msg_id", "label_num")
+    return _verdicts(text.naive_bayes_scores(docs, counts, priors, weights, vocab, "msg_id", "label_num"))
+
+
+def _verdicts(scores: DataFrame) -> DataFrame:
     return scores.select("msg_id", F.col("score_0").alias("score_ham"), F.col("score_1").alias("score_spam"),
                          F.when(F.col("score_1") > F.col("score_0"), "spam").otherwise("ham").alias("predicted"))
 
 
+def fit_spam_model(messages: DataFrame, path: str, alpha: float = 1.0) -> None:
+    """Fit naive Bayes on the labelled messages and save it to ``path``."""
+    labelled = materialize(messages.where(F.col("label_num").isNotNull()))
+    _save_spam_model(path, *text.fit_naive_bayes(materialize(text.term_counts(labelled, "msg_id", "message")),
+                                                 labelled.select("msg_id", "label_num"), "msg_id", "label_num", alpha))
+
+
+def _save_spam_model(path: str, priors: DataFrame, weights: DataFrame, vocab: DataFrame) -> None:
+    write_table(priors, f"{path}/priors")
+    write_table(weights, f"{path}/weights")
+    write_table(vocab, f"{path}/vocabulary")
+
+
+def score_messages(messages: DataFrame, path: str) -> DataFrame:
+    """Score any messages (``msg_id``, ``message``) with the spam model saved at ``path``; copies count once."""
+    docs = materialize(messages.select("msg_id", "message").dropDuplicates(["msg_id"]))
+    priors, weights, vocab = [messages.sparkSession.read.parquet(f"{path}/{t}")
+                              for t in ("priors", "weights", "vocabulary")]
+    return _verdicts(text.naive_bayes_scores(docs, text.term_counts(docs, "msg_id", "message"), priors, weights, vocab,
+                                             "msg_id", "label_num"))
+
+
 SPAM_NAIVE_BAYES_SQL = _TOKENS_SQL + """
 , lab AS (SELECT msg_id, CASE label WHEN 'ham' THEN 0 WHEN 'spam' THEN 1 END AS c FROM m)
 , tr AS (SELECT msg_id, c FROM lab WHERE c IS NOT NULL)
@@ -104,7 +132,14 @@ def spam_classification(spark: SparkSession, data_dir: str, output_dir: str | No
     The vocabulary comes from all kept messages, so V includes terms seen only
     in test messages, as when a vectoriser is fitted before the split.
     """
-    m = load_messages(spark, data_dir).where(F.col("label_num").isNotNull() & F.col("message").isNotNull())
+    output_dir = output_dir or fresh_dir(spark, "spam-classification")
+    return classify_spam(load_messages(spark, data_dir), output_dir, test_size, seed, alpha)
+
+
+def classify_spam(messages: DataFrame, output_dir: str, test_size: float = 0.3, seed: int = 42,
+                  alpha: float = 1.0) -> DataFrame:
+    """``spam_classification`` of any messages with ``msg_id``, ``message`` and ``label_num``."""
+    m = messages.where(F.col("label_num").isNotNull() & F.col("message").isNotNull())
     m = materialize(selection.train_test_split(m, "msg_id", test_size, seed))
     counts = materialize(text.term_counts(m, "msg_id", "message"))
     vocab = counts.select("term").distinct()
@@ -115,12 +150,9 @@ def spam_classification(spark: SparkSession, data_dir: str, output_dir: str | No
     scores = text.naive_bayes_scores(test.select("msg_id"), counts, priors, weights, vocab, "msg_id", "label_num")
     out = test.select("msg_id", "label_num").join(scores, "msg_id").select(
         "msg_id", "label_num", (F.col("score_1") > F.col("score_0")).cast("int").alias("predicted"))
-    if output_dir is not None:
-        base = output_dir.rstrip("/")
-        cm = metrics.confusion_matrix(out, "label_num", "predicted")
-        write_table(cm, f"{base}/confusion_matrix")
-        write_table(metrics.classification_report(cm), f"{base}/classification_report")
-        write_table(vocab, f"{base}/spam_model/vocabulary")
-        write_table(priors, f"{base}/spam_model/priors")
-        write_table(weights, f"{base}/spam_model/weights")
+    base = output_dir.rstrip("/")
+    cm = metrics.confusion_matrix(out, "label_num", "predicted")
+    write_table(cm, f"{base}/confusion_matrix")
+    write_table(metrics.classification_report(cm), f"{base}/classification_report")
+    _save_spam_model(f"{base}/spam_model", priors, weights, vocab)
     return out

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerml.operators import timeseries
 from ledgerml.plans.prices import load_series
-from ledgerml.session import materialize
+from ledgerml.session import fresh_dir, materialize
 from ledgerml.sources.files import write_table
 from ledgerml.sources.models import fingerprint, save_model, stored_model
 from ledgerml.sources.tables import table_path
@@ -84,17 +84,17 @@ def recursive_forecast(model, scaled: DataFrame, scaling: DataFrame, horizon: in
 
 def price_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validation MSE in price units per symbol of the pooled forest, with the in-sample flag."""
+    output_dir = output_dir or fresh_dir(spark, "price-forecast")
     model, windows, scaled, scaling = fit_forest(spark, data_dir)
     val = model.transform(windows.where(F.col("part") == "validation")).join(scaling, "symbol")
     rng = F.col("hi") - F.col("lo")
     err = (F.col("prediction") - F.col("label")) * rng
     out = val.groupBy("symbol").agg(F.count(F.lit(1)).alias("n_validation"), F.first("in_sample").alias("in_sample"),
                                     F.avg(err * err).alias("mse"))
-    if output_dir is not None:
-        base = output_dir.rstrip("/")
-        write_table(recursive_forecast(model, scaled, scaling), f"{base}/price_forecast_10d")
-        save_model(model, f"{base}/forest")
-        write_table(scaling, f"{base}/scaling")
+    base = output_dir.rstrip("/")
+    write_table(recursive_forecast(model, scaled, scaling), f"{base}/price_forecast_10d")
+    save_model(model, f"{base}/forest")
+    write_table(scaling, f"{base}/scaling")
     return out
 
 

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerml.operators import timeseries
+from ledgerml.session import fresh_dir
+from ledgerml.sources.models import save_model
 from ledgerml.sources.tables import read_table
 
 
@@ -36,9 +38,12 @@ WHERE symbol = (SELECT min(symbol) FROM prices) AND close IS NOT NULL
 """
 
 
-def price_minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's closes scaled to [0, 1] by its own lo and hi (0 for a constant series)."""
-    return timeseries.minmax_scale(load_series(spark, data_dir)).select("symbol", "trade_date", "close", "scaled")
+def price_minmax_scale(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each symbol's closes scaled to [0, 1] by its own lo and hi (0 for a constant series), which are saved."""
+    output_dir = output_dir or fresh_dir(spark, "price-minmax-scale")
+    series = load_series(spark, data_dir)
+    save_model(timeseries.minmax_params(series), f"{output_dir}/scaling")
+    return timeseries.minmax_scale(series).select("symbol", "trade_date", "close", "scaled")
 
 
 _SERIES_SQL = """

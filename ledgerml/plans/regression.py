@@ -17,7 +17,7 @@ from ledgerml.functions.numeric import seeded_hash
 from ledgerml.operators import metrics, selection
 from ledgerml.operators.ranking import rank_rows
 from ledgerml.plans.patients import MEASURES
-from ledgerml.session import materialize
+from ledgerml.session import fresh_dir, materialize
 from ledgerml.sources.files import write_table
 from ledgerml.sources.models import fingerprint, save_model, stored_model
 from ledgerml.sources.tables import read_table, sized_for_iteration, table_path
@@ -91,12 +91,12 @@ def fit_progression_model(spark: SparkSession, data_dir: str, n_trees: int = 500
 
 def patient_gbt(spark: SparkSession, data_dir: str, output_dir: str | None = None, n_trees: int = 500) -> DataFrame:
     """Boosted trees (500 x depth 3, rate 0.1) for progression; predictions for held-out patients."""
+    output_dir = output_dir or fresh_dir(spark, "patient-gbt")
     model, _, test = fit_progression_model(spark, data_dir, n_trees)
     out = model.predict(test).select("patient_id", "progression", "prediction")
-    if output_dir is not None:
-        base = output_dir.rstrip("/")
-        write_table(metrics.regression_metrics(out, "progression", "prediction"), f"{base}/test_metrics")
-        model.save(f"{base}/progression_model")
+    base = output_dir.rstrip("/")
+    write_table(metrics.regression_metrics(out, "progression", "prediction"), f"{base}/test_metrics")
+    model.save(f"{base}/progression_model")
     return out
 
 
@@ -179,15 +179,16 @@ def cv_mae(spark: SparkSession, data_dir: str, k: int = 5, n_trees: int = 200, l
 
 def patient_cv_gbt(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Five-fold cross-validated MAE of boosting with 200 trees at rate 0.05."""
+    output_dir = output_dir or fresh_dir(spark, "patient-cv-gbt")
     out = cv_mae(spark, data_dir)
-    if output_dir is not None:
-        write_table(out.agg(F.avg("mae").alias("mean_mae"), F.stddev_pop("mae").alias("std_mae")),
-                    f"{output_dir.rstrip('/')}/cv_summary")
+    write_table(out.agg(F.avg("mae").alias("mean_mae"), F.stddev_pop("mae").alias("std_mae")),
+                f"{output_dir.rstrip('/')}/cv_summary")
     return out
 
 
 def patient_regression_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Test metrics of the boosted model, the mean baseline, the lift over it and CV error, as (metric, value)."""
+    output_dir = output_dir or fresh_dir(spark, "patient-regression-report")
     from ledgerml.plans import patients
     model, train, test = fit_progression_model(spark, data_dir)
     scored = model.predict(test)
@@ -200,20 +201,19 @@ def patient_regression_report(spark: SparkSession, data_dir: str, output_dir: st
             ("improvement_pct", (b["baseline_mae"] - m["mae"]) / b["baseline_mae"] * 100),
             ("cv_mae_mean", cvs["m"]), ("cv_mae_std", cvs["s"])]
     report = spark.createDataFrame([(k, float(v)) for k, v in rows], "metric string, value double")
-    if output_dir is not None:
-        base = output_dir.rstrip("/")
-        write_table(patients.patient_describe(spark, data_dir), f"{base}/column_profile")
-        write_table(patients.patient_null_profile(spark, data_dir), f"{base}/null_profile")
-        write_table(patients.patient_duplicate_count(spark, data_dir), f"{base}/duplicate_count")
-        imp = importance_table(spark, model)
-        write_table(imp, f"{base}/impurity_importance")
-        write_table(imp.where(F.col("rank") <= 3), f"{base}/top_features")
-        perm = permutation_drops(model, materialize(test)).groupBy("feature").agg(
-            F.avg("drop").alias("mean_drop"), F.stddev_pop("drop").alias("std_drop"))
-        write_table(perm, f"{base}/permutation_importance")
-        tr, te = model.staged_mse(train), model.staged_mse(test)
-        write_table(spark.createDataFrame([(i + 1, float(a), float(c)) for i, (a, c) in enumerate(zip(tr, te))],
-                                          "round int, train_mse double, test_mse double"), f"{base}/staged_loss")
-        model.save(f"{base}/progression_model")
-        write_table(report, f"{base}/report")
+    base = output_dir.rstrip("/")
+    write_table(patients.patient_describe(spark, data_dir), f"{base}/column_profile")
+    write_table(patients.patient_null_profile(spark, data_dir), f"{base}/null_profile")
+    write_table(patients.patient_duplicate_count(spark, data_dir), f"{base}/duplicate_count")
+    imp = importance_table(spark, model)
+    write_table(imp, f"{base}/impurity_importance")
+    write_table(imp.where(F.col("rank") <= 3), f"{base}/top_features")
+    perm = permutation_drops(model, materialize(test)).groupBy("feature").agg(
+        F.avg("drop").alias("mean_drop"), F.stddev_pop("drop").alias("std_drop"))
+    write_table(perm, f"{base}/permutation_importance")
+    tr, te = model.staged_mse(train), model.staged_mse(test)
+    write_table(spark.createDataFrame([(i + 1, float(a), float(c)) for i, (a, c) in enumerate(zip(tr, te))],
+                                      "round int, train_mse double, test_mse double"), f"{base}/staged_loss")
+    model.save(f"{base}/progression_model")
+    write_table(report, f"{base}/report")
     return report

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerml.operators import merge
 from ledgerml.operators.cleaning import CANONICAL
+from ledgerml.plans import messages
 from ledgerml.plans.invoices import load_clean
 from ledgerml.plans.sqlparts import with_clean
 from ledgerml.session import fresh_dir
@@ -68,6 +69,18 @@ def price_stream_last_close(spark: SparkSession, data_dir: str) -> DataFrame:
     return t.select("symbol", F.col("last.trade_date").alias("trade_date"), F.col("last.close").alias("close"))
 
 
+def spam_filter_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages without a label classified as they arrive, by a model saved before the stream starts."""
+    out = fresh_dir(spark, "spam-filter")
+    messages.fit_spam_model(messages.load_messages(spark, data_dir), f"{out}/model")
+    arriving = messages.with_label_number(_stream(spark, data_dir, "messages")).where(
+        F.col("label_num").isNull() & F.col("message").isNotNull())
+    _run(jobs.scored_stream(arriving, lambda batch: messages.score_messages(batch, f"{out}/model"), ["msg_id"],
+                            f"{out}/table", f"{out}/checkpoint"))
+    return jobs.read_totals(spark, f"{out}/table",
+                            "msg_id long, score_ham double, score_spam double, predicted string, __batch long")
+
+
 def invoice_latest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Upsert the cleaned invoices into a table keyed by invoice number and return its current version.
 

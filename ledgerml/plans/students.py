@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerml.functions.numeric import sigmoid, threshold_label
 from ledgerml.operators import linear, metrics, selection
+from ledgerml.session import fresh_dir
 from ledgerml.sources.files import write_table
 from ledgerml.sources.tables import read_table
 
@@ -151,18 +152,32 @@ SELECT student_id, CASE WHEN r <= ceil(0.2 * n) THEN 'test' ELSE 'train' END AS
 """
 
 
+def _pass_model(students: DataFrame, C: float = 1.0):
+    """Logistic regression of pass on study hours, fitted on the training students."""
+    return linear.fit_logistic(students.where(F.col("split") == "train"), ["study_hours"], "pass", C=C)
+
+
+def _pass_curve(students: DataFrame, model, assembler) -> DataFrame:
+    finite = students.where(F.abs("study_hours") < float("inf"))
+    curve = metrics.response_curve(finite, "study_hours", lambda g: linear.logistic_scores(model, assembler, g))
+    return curve.select("point", "study_hours", "probability")
+
+
 def student_pass_logistic(spark: SparkSession, data_dir: str, output_dir: str | None = None,
                           seed: int = 42, C: float = 1.0) -> DataFrame:
     """Logistic regression of pass on study hours, fitted on ~80% and scored on the held-out students."""
+    output_dir = output_dir or fresh_dir(spark, "student-pass-logistic")
     s = selection.train_test_split(load_students(spark, data_dir), "student_id", 0.2, seed)
-    train, test = s.where(F.col("split") == "train"), s.where(F.col("split") == "test")
-    model, assembler = linear.fit_logistic(train, ["study_hours"], "pass", C=C)
-    scored = linear.logistic_scores(model, assembler, test)
+    model, assembler = _pass_model(s, C)
+    scored = linear.logistic_scores(model, assembler, s.where(F.col("split") == "test"))
     out = scored.select("student_id", "study_hours", "pass", "probability",
                         threshold_label("probability", 0.5).cast("int").alias("predicted"))
-    if output_dir is not None:
-        base = output_dir.rstrip("/")
-        write_table(metrics.accuracy(out, "pass", "predicted"), f"{base}/test_accuracy")
-        curve = metrics.response_curve(s, "study_hours", lambda g: linear.logistic_scores(model, assembler, g))
-        write_table(curve.select("point", "study_hours", "probability"), f"{base}/probability_curve")
+    write_table(metrics.accuracy(out, "pass", "predicted"), f"{output_dir}/test_accuracy")
+    write_table(_pass_curve(s, model, assembler), f"{output_dir}/probability_curve")
     return out
+
+
+def student_pass_curve(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Fitted probability of passing at 300 even steps of study hours, from the least to the most seen."""
+    s = selection.train_test_split(load_students(spark, data_dir), "student_id", 0.2, seed)
+    return _pass_curve(s, *_pass_model(s))

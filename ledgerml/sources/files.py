@@ -8,8 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# Text read as missing in delimited files.
-MISSING_TOKENS = ["", "NA", "N/A", "null", "None", "NaN", "nan"]
+# Fields that pandas reads as missing.
+MISSING_TOKENS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>",
+                  "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"]
+
+
+def read_delimited(spark: SparkSession, path: str, sep: str = ",", names: Sequence[str] | None = None) -> DataFrame:
+    """All columns as text, with missing tokens as null and any other field unchanged.
+
+    Without ``names`` the first line is the header, stripped of surrounding white space. Quoted
+    fields may hold line breaks, so each file is read by one task: deliver large exports in parts.
+    """
+    reader = spark.read.options(sep=sep, header=names is None, quote='"', escape='"', multiLine=True)
+    if names is not None:
+        reader = reader.schema(", ".join(f"`{n}` string" for n in names))
+    raw = reader.csv(path)
+    raw = raw.toDF(*[c.strip() for c in raw.columns])
+    return raw.select([F.when(~F.col(f"`{c}`").isin(MISSING_TOKENS), F.col(f"`{c}`")).alias(c) for c in raw.columns])
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
@@ -19,14 +34,10 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     become null and each column takes the narrowest of bigint, double, timestamp
     and string that holds all its values, decided in one aggregate pass.
     """
-    reader = spark.read.option("header", True).option("escape", '"')
     if schema is not None:
-        df = reader.schema(schema).option("nullValue", "").csv(path)
+        df = spark.read.options(header=True, escape='"', nullValue="").schema(schema).csv(path)
         return df.toDF(*[c.strip() for c in df.columns])
-    raw = reader.csv(path)
-    raw = raw.toDF(*[c.strip() for c in raw.columns])
-    text = raw.select([F.when(F.trim(F.col(f"`{c}`")).isin(MISSING_TOKENS), None)
-                       .otherwise(F.col(f"`{c}`")).alias(c) for c in raw.columns])
+    text = read_delimited(spark, path)
     candidates = ["bigint", "double", "timestamp"]
     checks = []
     for c in text.columns:
@@ -45,8 +56,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
 
 def read_tsv(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
     """Tab-separated text with no header; all columns as strings, named by the caller."""
-    schema = ", ".join(f"`{n}` string" for n in names)
-    return spark.read.option("sep", "\t").option("header", False).option("quote", "\u0000").schema(schema).csv(path)
+    return read_delimited(spark, path, "\t", names)
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -65,3 +75,9 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write Parquet and return the table as read back, so that it isn't computed twice."""
+    write_table(df, path)
+    return df.sparkSession.read.parquet(path)

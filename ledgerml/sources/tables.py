@@ -15,7 +15,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when a scan yields fewer partitions than there are cores.
+    """Spread rows over all cores when a scan keeps less than a quarter of them busy.
 
     A few large files written as a single row group each are read by one task
     apiece; a round-robin repartition lets the per-row work that follows
@@ -23,7 +23,7 @@ def spread(df: DataFrame) -> DataFrame:
     are, since their scan is already parallel.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    return df.repartition(cores) if df.rdd.getNumPartitions() * 4 < cores else df
 
 
 def sized_for_iteration(df: DataFrame, rows_per_partition: int = 100_000) -> DataFrame:

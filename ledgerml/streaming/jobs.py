@@ -17,6 +17,8 @@ symbol), never the rows themselves.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -88,6 +90,15 @@ def last_close_stream(prices: DataFrame, target: str, checkpoint: str, available
                           target, checkpoint, available_now)
 
 
+def scored_stream(rows: DataFrame, score: Callable[[DataFrame], DataFrame], key: list[str], target: str,
+                  checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Score each arriving batch and upsert the results by ``key``, so that a repeated row counts once."""
+    upsert = _upsert_sink(target, key)
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda batch, batch_id: upsert(score(batch), batch_id))
+    return _trigger(writer, available_now).start()
+
+
 def read_totals(spark: SparkSession, target: str, schema) -> DataFrame:
     """The current state of a running-totals table, without the batch marker."""
     return merge.read_table(spark, target, schema).drop("__batch")
