@@ -4,24 +4,31 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-# Largest row count of a lookup table that is broadcast to every executor.
-BROADCAST_ROWS = 2_000_000
+# Largest lookup table that is broadcast to every executor, in bytes.
+BROADCAST_BYTES = 64 << 20
+
+
+def _bytes(df: DataFrame) -> Column:
+    """About how much memory all rows take: the text itself, and 16 bytes for each value and row."""
+    texts = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in df.schema if isinstance(f.dataType, StringType)]
+    return F.sum(sum(texts, F.lit(16 * (len(df.columns) + 1))).cast("long"))
 
 
 def join_lookup(big: DataFrame, lookup: DataFrame, on: Sequence[str] | str, how: str = "left",
-                max_broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+                max_broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Join a per-key lookup table (one row per key) onto a large table.
 
-    The lookup side is counted first. Below ``max_broadcast_rows`` it is
+    The lookup side is measured first. Up to ``max_broadcast_bytes`` it is
     broadcast, so the large side is not shuffled and a hot key costs nothing
     extra. Above it, both sides are shuffled on the key and adaptive execution
     splits skewed partitions of the large side (``spark.sql.adaptive.skewJoin``).
     """
-    n = lookup.count()
-    side = F.broadcast(lookup) if n <= max_broadcast_rows else lookup
+    size = lookup.agg(_bytes(lookup)).first()[0] or 0
+    side = F.broadcast(lookup) if size <= max_broadcast_bytes else lookup
     return big.join(side, on=on, how=how)
 
 

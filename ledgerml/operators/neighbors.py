@@ -1,11 +1,12 @@
 """Exact k-nearest-neighbour join without comparing every query with every row.
 
-Training rows are bucketed on their widest feature (the one with the largest
-spread). A query is compared only with rows in buckets around its own; the
-result is exact as soon as the k-th best distance found is smaller than the
-distance from the query to the nearest unsearched bucket, where a row could tie. Queries that are not
-yet settled search a doubled range of buckets in the next round, until the
-range covers every bucket. Ties go to the smaller id.
+Training rows and queries are sorted together on their widest feature (the one with the
+largest spread) and cut into buckets of equally many rows, however the values are
+distributed. A query is compared only with rows in buckets around its own; the result is
+exact as soon as the k-th best distance found is smaller than the distance from the query
+to the edge of the searched buckets, where a row could tie. Queries that are not yet
+settled search a doubled range of buckets in the next round, until the range covers every
+bucket. Ties go to the smaller id.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerml.operators.ranking import rank_rows
 from ledgerml.session import materialize
 
 
@@ -24,47 +26,55 @@ def knn_join(queries: DataFrame, train: DataFrame, features: Sequence[str], key:
 
     Returns ``(query_id, neighbour_id, dist2, rank)``, rank 1 being the nearest.
 
-    Rows with a null feature take no part. Distances are Euclidean on the raw features.
+    Rows with a null or NaN feature take no part. Distances are Euclidean on the raw features.
     """
-    feats = list(features)
-    ok_q = F.greatest(*[F.col(c).isNull().cast("int") for c in feats]) == 0
-    q = queries.where(ok_q).select(F.col(key).alias("__q"), *[F.col(c).cast("double").alias(f"q_{c}") for c in feats])
-    t = train.where(ok_q).select(F.col(key).alias("__t"), *[F.col(c).cast("double").alias(f"t_{c}") for c in feats])
-    stats = t.agg(F.count(F.lit(1)).alias("n"),
-                  *[x for c in feats for x in (F.min(f"t_{c}").alias(f"lo_{c}"), F.max(f"t_{c}").alias(f"hi_{c}"))]).first()
-    n_train = stats["n"]
-    kind = queries.schema[key].dataType.simpleString()
-    schema = f"query_id {kind}, neighbour_id {kind}, dist2 double, rank int"
-    if n_train == 0:
-        return queries.sparkSession.createDataFrame([], schema)
-    axis = max(feats, key=lambda c: (stats[f"hi_{c}"] - stats[f"lo_{c}"]))
-    lo, hi = stats[f"lo_{axis}"], stats[f"hi_{axis}"]
-    n_buckets = max(1, n_train // rows_per_bucket)
-    width = (hi - lo) / n_buckets if hi > lo else 1.0
-    bucket = lambda col: F.floor((col - F.lit(lo)) / F.lit(width)).cast("long")
-    t = materialize(t.withColumn("__b", bucket(F.col(f"t_{axis}"))))
-    pending = materialize(q.withColumn("__qb", bucket(F.col(f"q_{axis}"))))
-    dist2 = sum((F.col(f"q_{c}") - F.col(f"t_{c}")) ** 2 for c in feats)
-    results = None
-    reach = 1
+    values = [f"v{i}" for i in range(len(features))]
+
+    def numbers(df: DataFrame) -> DataFrame:
+        return df.dropna(subset=list(features)).select(
+            F.col(key).alias("id"), *[F.col(c).cast("double").alias(v) for c, v in zip(features, values)])
+
+    # Of rows with equal features only the first k ids can be among the k nearest.
+    alike = Window.partitionBy(*values).orderBy("id")
+    rows = materialize(numbers(train).withColumn("n", F.row_number().over(alike)).where(F.col("n") <= k).drop("n"))
+    stats = rows.agg(F.count(F.lit(1)).alias("n"), *[(F.max(v) - F.min(v)).alias(v) for v in values]).first()
+    if stats["n"] == 0:
+        kind = queries.schema[key].dataType.simpleString()
+        return queries.sparkSession.createDataFrame(
+            [], f"query_id {kind}, neighbour_id {kind}, dist2 double, rank int")
+    axis = max(values, key=lambda v: stats[v])
+
+    both = rows.withColumn("asks", F.lit(False)).unionByName(numbers(queries).withColumn("asks", F.lit(True)))
+    placed = materialize(rank_rows(both, [axis, "id", "asks"], name="pos")
+                         .withColumn("bucket", F.floor(F.col("pos") / rows_per_bucket)).drop("pos"))
+    edges = materialize(placed.groupBy("bucket").agg(F.min(axis).alias("low"), F.max(axis).alias("high")))
+    last = edges.agg(F.max("bucket")).first()[0]
+    known = placed.where(~F.col("asks")).select("bucket", F.col("id").alias("neighbour_id"), *values)
+    pending = placed.where("asks").select(F.col("id").alias("query_id"), F.col("bucket").alias("own"),
+                                          *[F.col(v).alias(f"q{v}") for v in values])
+    dist2 = sum((F.col(f"q{v}") - F.col(v)) ** 2 for v in values)
+    nearest = Window.partitionBy("query_id").orderBy("dist2", "neighbour_id")
+
+    results, reach = None, 1
     while True:
-        cand = pending.withColumn("__b", F.explode(F.sequence(F.col("__qb") - reach, F.col("__qb") + reach)))
-        pairs = cand.join(t, "__b", "inner").select("__q", "__qb", f"q_{axis}", "__t", dist2.alias("dist2"))
-        w = Window.partitionBy("__q").orderBy("dist2", "__t")
-        best = pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-        # Distance from the query to the closest training value outside the searched buckets.
-        margin = F.least(F.col(f"q_{axis}") - (F.lit(lo) + (F.col("__qb") - reach) * F.lit(width)),
-                         (F.lit(lo) + (F.col("__qb") + reach + 1) * F.lit(width)) - F.col(f"q_{axis}"))
-        covers_all = ((F.first("__qb") - reach) <= 0) & ((F.first("__qb") + reach) >= n_buckets)
-        summary = best.groupBy("__q").agg(F.max("dist2").alias("kth"), F.count(F.lit(1)).alias("found"),
-                                          F.first(margin).alias("margin"), covers_all.alias("covers_all"))
-        settled_ids = summary.where(F.col("covers_all") | ((F.col("found") >= F.lit(min(k, n_train)))
-                                                           & (F.col("kth") < F.col("margin") * F.col("margin"))))
-        settled = materialize(best.join(settled_ids.select("__q"), "__q", "left_semi"))
+        ranges = (pending.withColumn("first", F.greatest(F.col("own") - reach, F.lit(0)))
+                  .withColumn("last", F.least(F.col("own") + reach, F.lit(last))))
+        best = (ranges.withColumn("bucket", F.explode(F.sequence("first", "last"))).join(known, "bucket")
+                .select("query_id", "neighbour_id", dist2.alias("dist2"))
+                .withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k))
+        found = best.groupBy("query_id").agg(F.max("dist2").alias("kth"), F.count(F.lit(1)).alias("n"))
+        # Distance to the closest value that a row outside the searched buckets can have; none is left past the ends.
+        below = F.when(F.col("first") > 0, F.col(f"q{axis}") - F.col("low")).otherwise(float("inf"))
+        above = F.when(F.col("last") < last, F.col("high") - F.col(f"q{axis}")).otherwise(float("inf"))
+        margins = (ranges.join(edges.select(F.col("bucket").alias("first"), "low"), "first")
+                   .join(edges.select(F.col("bucket").alias("last"), "high"), "last")
+                   .select("query_id", F.least(below, above).alias("margin")))
+        done = (found.join(margins, "query_id")
+                .where((F.col("n") >= min(k, stats["n"])) & (F.col("kth") < F.col("margin") * F.col("margin")))
+                .select("query_id").distinct())
+        settled = materialize(best.join(done, "query_id", "left_semi"))
         results = settled if results is None else results.unionByName(settled)
-        pending = materialize(pending.join(settled.select("__q").distinct(), "__q", "left_anti"))
+        pending = materialize(pending.join(settled.select("query_id"), "query_id", "left_anti"))
         if pending.isEmpty():
-            break
+            return results.select("query_id", "neighbour_id", "dist2", F.col("rank").cast("int"))
         reach *= 2
-    return results.select(F.col("__q").alias("query_id"), F.col("__t").alias("neighbour_id"), "dist2",
-                          F.col("rank").cast("int"))

@@ -124,25 +124,21 @@ def patient_feature_importance(spark: SparkSession, data_dir: str, n_trees: int
 def permutation_drops(model: BoostedRegressor, test: DataFrame, repeats: int = 30, seed: int = SEED) -> DataFrame:
     """Drop in test R^2 when one feature is permuted among the test rows, per feature and repeat.
 
-    For every (feature, repeat) the test rows are ranked twice, by id and by a
-    seeded random draw; the row at id-rank r takes the feature value of the
-    row at draw-rank r. Both ranks are distributed, and all variants are scored
+    The test rows are numbered by id once, and once per repeat by a seeded random draw; the
+    row at id-rank r takes a feature's value from the row at draw-rank r. All features of a
+    repeat follow the same draw, each in its own copy of the rows, and all copies are scored
     in one pass of the model.
     """
     base = test.select("patient_id", "progression", *FEATURES)
-    variants = F.array(*[F.struct(F.lit(f).alias("feature"), F.lit(r).alias("repeat"))
-                         for f in FEATURES for r in range(repeats)])
-    long = base.select("*", F.explode(variants).alias("v")).select("*", "v.feature", "v.repeat").drop("v")
-    value = F.coalesce(*[F.when(F.col("feature") == f, F.col(f)) for f in FEATURES])
-    long = long.withColumn("__value", value).withColumn(
-        "__draw", seeded_hash(seed, F.concat_ws(":", "feature", "repeat", "patient_id")))
-    by_id = rank_rows(long, ["patient_id"], groups=["feature", "repeat"], name="__pos")
-    by_draw = rank_rows(long.select("feature", "repeat", "__draw", "patient_id", F.col("__value").alias("__donor")),
-                        ["__draw", "patient_id"], groups=["feature", "repeat"], name="__pos")
-    permuted = by_id.join(by_draw.select("feature", "repeat", "__pos", "__donor"), ["feature", "repeat", "__pos"])
-    swapped = permuted.select("patient_id", "progression", "feature", "repeat",
-                              *[F.when(F.col("feature") == f, F.col("__donor")).otherwise(F.col(f)).alias(f)
-                                for f in FEATURES])
+    numbered = rank_rows(base, ["patient_id"], name="__pos")
+    draws = base.select(F.explode(F.array(*[F.lit(r) for r in range(repeats)])).alias("repeat"), "patient_id",
+                        F.struct(*FEATURES).alias("__donor"))
+    draws = draws.withColumn("__draw", seeded_hash(seed, F.concat_ws(":", "repeat", "patient_id")))
+    donors = rank_rows(draws, ["__draw", "patient_id"], groups=["repeat"], name="__pos").select("repeat", "__pos", "__donor")
+    copies = numbered.join(donors, "__pos").withColumn("feature", F.explode(F.array(*[F.lit(f) for f in FEATURES])))
+    swapped = copies.select("patient_id", "progression", "feature", "repeat",
+                            *[F.when(F.col("feature") == f, F.col(f"__donor.{f}")).otherwise(F.col(f)).alias(f)
+                              for f in FEATURES])
     scored = model.predict(swapped)
     r2 = metrics.regression_metrics(model.predict(base), "progression", "prediction").select("r2").first()[0]
     per = scored.groupBy("feature", "repeat").agg(
