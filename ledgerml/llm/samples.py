@@ -20,7 +20,8 @@ def per_class_sample(rows: DataFrame, label: str, size: int, id_col: str = "doc_
     draw = F.xxhash64(F.lit(7), id_col)
     low = (draw.cast("double") / 2.0 ** 64 + 0.5) * F.col("__n") <= 2 * size + 100
     order = Window.partitionBy(label).orderBy(draw, id_col)
-    return (named.join(counts, label).where(low).withColumn("__place", F.row_number().over(order))
+    # One row per class, which the model keeps in memory too; without the hint every id would be dealt by class.
+    return (named.join(F.broadcast(counts), label).where(low).withColumn("__place", F.row_number().over(order))
             .where(F.col("__place") <= size).select(rows.columns))
 
 
