@@ -29,6 +29,9 @@ _SPACE_AFTER_SPACE = re.compile(r"\s ")
 # Encoded words that a Python worker remembers; the memory starts anew when it is full.
 REMEMBERED_WORDS = 120_000
 
+# Texts whose ids are held in memory together before they go back to Spark.
+TEXTS_AT_ONCE = 500
+
 
 def _byte_letters() -> dict[str, int]:
     """The letter that stands for each byte in the vocabulary file.
@@ -196,7 +199,7 @@ def encode_texts(docs: DataFrame, vocabulary_file: str, text_col: str = "text",
     @F.arrow_udf(f"struct<{fields}>")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(vocabulary.value)
-        for texts in batches:
+        for texts in (batch.slice(at, TEXTS_AT_ONCE) for batch in batches for at in range(0, len(batch), TEXTS_AT_ONCE)):
             n_tokens, hashes, decoded, kept = [], [], [], []
             for text in texts:
                 ids = encoder.encode(text.as_py() or "")

@@ -126,7 +126,7 @@ def test_encoding_equals_the_tokenizers_library(spark):
     parts = [" ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "a", "the", "ing", "'s", "12", "½", "é", "漢字", "😀", "<|endoftext|>", "!", "\x00"]
     texts = ODD_TEXTS + ["".join(rnd.choice(parts) for _ in range(rnd.randint(0, 20))) for _ in range(500)]
     plain = Tokenizer.from_file(path)
-    for r in bpe.encode_texts(frame(spark, texts), path).collect():
+    for r in bpe.encode_texts(frame(spark, texts).coalesce(1), path).collect():
         ids = plain.encode(r.text or "", add_special_tokens=False).ids
         decoded = plain.decode(ids, skip_special_tokens=False)
         assert (r.token_ids, r.n_tokens) == (ids, len(ids))
