@@ -13,6 +13,8 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from functools import lru_cache
+from hashlib import blake2b
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -23,9 +25,6 @@ from ledgerml.session import materialize
 # Templates of up to this many hosts are broadcast; a template is a few dozen short strings.
 BROADCAST_HOSTS = 20_000
 
-# A tag's name with its classes, cut to this length, stands for the tag in a template.
-TAG_CHARS = 80
-
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|$)|<(?P<raw>script|style|noscript|template|textarea|svg|iframe)\b[^>]*>.*?(?:</(?P=raw)\s*>|$)"
     r"|<(?P<close>/?)(?P<name>[a-zA-Z][a-zA-Z0-9:-]*)(?P<attrs>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S | re.I)
@@ -49,24 +48,30 @@ def _tag(match: re.Match) -> str:
     if match["close"]:
         return "/" + name
     marks = " ".join(" ".join(filter(None, m)) for m in _MARKED.findall(match["attrs"])).lower()
-    return f"{name} {marks}".strip()[:TAG_CHARS]
+    return f"{name} {marks}".strip()
+
+
+@lru_cache(1 << 16)
+def _token(text: str) -> int:
+    """What stands for a whole tag in a template, however long its attributes are."""
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
 
 
-def layout_tags(page: str | None) -> list[tuple[str, int, int]]:
+def layout_tags(page: str | None) -> list[tuple[int, int, int]]:
     """Different layout tags of a page with how often and where (by order) they first occur."""
-    tags = [_tag(m) for m in _MARKUP.finditer(page or "") if m["name"] and m["name"].lower() in _LAYOUT]
+    tags = [_token(_tag(m)) for m in _MARKUP.finditer(page or "") if m["name"] and m["name"].lower() in _LAYOUT]
     first = {t: i for i, t in reversed(list(enumerate(tags)))}
     return [(t, n, first[t]) for t, n in Counter(tags).items()]
 
 
 def host_templates(pages: DataFrame, html_col: str, host_col: str, key_col: str) -> DataFrame:
-    """The template tags of every host: columns ``host_col``, ``template`` (array of strings).
+    """The template tags of every host: columns ``host_col``, ``template`` (array of tokens).
 
     Tags with equal occurrence vectors form a class. Classes of tags that stand once on
     each page that has them belong to the template; the others mark up its slots' content.
     """
 
-    @F.pandas_udf("array<struct<tag: string, n: int, place: int>>")
+    @F.pandas_udf("array<struct<tag: bigint, n: int, place: int>>")
     def tags(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: [{"tag": a, "n": n, "place": i} for a, n, i in layout_tags(t)])
 
@@ -85,7 +90,7 @@ def _is_aside(tag: str) -> bool:
     return name in _ASIDE or not _ASIDE_WORDS.isdisjoint(marks)
 
 
-def article_text(page: str | None, template: frozenset[str]) -> str:
+def article_text(page: str | None, template: frozenset[int]) -> str:
     """Text of the slots that are neither aside nor outside the article, if the page has one.
 
     ``template`` holds the host's template tags. An element stays open until its own end
@@ -116,13 +121,13 @@ def article_text(page: str | None, template: frozenset[str]) -> str:
             continue
         if not match["close"]:
             tag = _tag(match)
-            open_.append((name, _is_aside(tag), name in _ARTICLE, tag in template))
+            open_.append((name, _is_aside(tag), name in _ARTICLE, _token(tag) in template))
             continue
         for i in range(len(open_) - 1, -1, -1):
             if open_[i][0] == name:
                 del open_[i:]
                 break
-            if open_[i][3] and "/" + open_[i][0] in template and "/" + name not in template:
+            if open_[i][3] and _token("/" + open_[i][0]) in template and _token("/" + name) not in template:
                 break  # a stray end tag from a slot's content can't end a template element
     if not any(x[1] for x in open_):
         words.append(page[at:])

@@ -175,6 +175,12 @@ def test_page_text_leaves_the_template_out(spark):
     assert found[6].text == found[None].text == "" and found[8].text == "just text" and found[8].n_chars == 9
 
 
+def test_page_text_reads_long_attributes_whole():
+    long = "layout-block " * 7
+    page = f'<div class="{long}cookie-banner">We use</div><div class="{long[:73]} adventure">A tale</div>'
+    assert page_text.article_text(page, frozenset()) == "A tale"
+
+
 def test_toxic_words_are_learned(spark):
     rnd = random.Random(8)
     # Invented words; "grumbo" and "snirk" play the insults.
