@@ -20,10 +20,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerml.operators.joins import join_lookup
 from ledgerml.session import materialize
 
-# Templates of up to this many hosts are broadcast; a template is a few dozen short strings.
-BROADCAST_HOSTS = 20_000
+# Templates are broadcast up to this many tokens in all, of eight bytes each.
+BROADCAST_TOKENS = 2_000_000
+
+# A token belongs to a template if at least this share of the host's pages has it. That also
+# bounds a template: it has at most 1 / SHARE times as many tokens as an average page.
+SHARE = 0.5
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|$)|<(?P<raw>script|style|noscript|template|textarea|svg|iframe)\b[^>]*>.*?(?:</(?P=raw)\s*>|$)"
@@ -67,7 +72,7 @@ def layout_tags(page: str | None) -> list[tuple[int, int, int]]:
 def host_templates(pages: DataFrame, html_col: str, host_col: str, key_col: str) -> DataFrame:
     """The template tags of every host: columns ``host_col``, ``template`` (array of tokens).
 
-    Tags with equal occurrence vectors form a class. Classes of tags that stand once on
+    Tags on too few of the host's pages are left out. Those with equal occurrence vectors form a class. Classes of tags that stand once on
     each page that has them belong to the template; the others mark up its slots' content.
     """
 
@@ -77,9 +82,11 @@ def host_templates(pages: DataFrame, html_col: str, host_col: str, key_col: str)
 
     found = pages.select(host_col, key_col, F.explode(tags(html_col)).alias("t")).select(host_col, key_col, "t.*")
     part = F.xxhash64(key_col, "n").cast("decimal(20,0)")
-    vectors = found.groupBy(host_col, "tag").agg(F.sum(part).alias("vector"), F.max("n").alias("most"),
+    vectors = found.groupBy(host_col, "tag").agg(F.sum(part).alias("vector"), F.max("n").alias("most"), F.count(F.lit(1)).alias("on_pages"),
                                                  F.avg("place").alias("place"))
-    classes = vectors.groupBy(host_col, "vector").agg(
+    sizes = materialize(pages.groupBy(host_col).agg(F.count(F.lit(1)).alias("pages")))
+    common = join_lookup(vectors, sizes, host_col).where(F.col("on_pages") >= SHARE * F.col("pages"))
+    classes = common.groupBy(host_col, "vector").agg(
         F.max("most").alias("most"), F.min("place").alias("place"), F.collect_list("tag").alias("tags"))
     return classes.where("most = 1").groupBy(host_col).agg(
         F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("place", "tags"))), lambda c: c["tags"])).alias("template"))
@@ -148,7 +155,8 @@ def extract_text(pages: DataFrame, html_col: str = "html", url_col: str = "url",
         "__host", F.lower(F.coalesce(F.regexp_extract(F.col(url_col), r"^[^:/?#]+://([^/?#]*)", 1), F.lit(""))))
     keyed = data.select("__host", F.xxhash64(id_col, url_col).alias("__page"), F.col(html_col).alias("__html"))
     templates = materialize(host_templates(keyed, "__html", "__host", "__page"))
-    side = F.broadcast(templates) if templates.count() <= BROADCAST_HOSTS else templates
+    held = templates.agg(F.sum(F.size("template") + 8)).first()[0] or 0
+    side = F.broadcast(templates) if held <= BROADCAST_TOKENS else templates
 
     @F.pandas_udf("string")
     def text(htmls: pd.Series, found: pd.Series) -> pd.Series:

@@ -181,6 +181,12 @@ def test_page_text_reads_long_attributes_whole():
     assert page_text.article_text(page, frozenset()) == "A tale"
 
 
+def test_tags_of_single_pages_are_no_template(spark):
+    rows = [(i, "h", f'<body><article id="post-{i}">text {i}</article></body>') for i in range(30)]
+    templates = page_text.host_templates(spark.createDataFrame(rows, "page long, host string, html string"), "html", "host", "page")
+    assert [len(r.template) for r in templates.collect()] == [3]
+
+
 def test_toxic_words_are_learned(spark):
     rnd = random.Random(8)
     # Invented words; "grumbo" and "snirk" play the insults.
