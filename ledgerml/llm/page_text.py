@@ -1,9 +1,10 @@
 """Main text of web pages, by deducing the template that pages of a host share.
 
-Tags that occur equally often on every page of a host form an equivalence class: they are
-parts of one template, put there by the site and not by the author. Classes whose tags
-stand once on a page, in one order, nest into the host's template and part each page into
-slots. Slots inside menus, notices and the like go; the text of the rest is the article.
+Tags and texts that occur equally often on the same pages of a host form an equivalence
+class. Classes with enough members, on enough pages, are the host's template, put there by
+the site and not by the author; what stands between them are slots. Template text goes,
+wherever it stands. The slot that holds most text of the host is its main slot. Names such
+as ``menu`` in a tag are a hint that an element beside the main slot is no article.
 Occurrence vectors are compared by hash sums over pages, so a host of any size is counted
 by partial aggregates and never gathered.
 """
@@ -13,6 +14,8 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 from hashlib import blake2b
 
@@ -30,6 +33,14 @@ BROADCAST_TOKENS = 2_000_000
 # bounds a template: it has at most 1 / SHARE times as many tokens as an average page.
 SHARE = 0.5
 
+# Text counts as template only on hosts with this many different pages, and in a class of
+# this many members; fewer can agree by chance.
+LEAST_PAGES = 5
+LEAST_MEMBERS = 3
+
+# Text in an element that is hinted to be aside weighs this much less as the main slot.
+HINT_WEIGHT = 0.25
+
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|$)|<(?P<raw>script|style|noscript|template|textarea|svg|iframe)\b[^>]*>.*?(?:</(?P=raw)\s*>|$)"
     r"|<(?P<close>/?)(?P<name>[a-zA-Z][a-zA-Z0-9:-]*)(?P<attrs>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S | re.I)
@@ -40,6 +51,8 @@ _LAYOUT = frozenset("html body div section article main nav header footer aside
 _INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strike "
                     "strong sub sup time tt u var wbr".split())
 _ARTICLE = frozenset(("article", "main"))
+# Elements without any text of an article, and never around one.
+_CONTROLS = frozenset("head button select".split())
 # Elements, and words in a class, id or role, that mark what isn't part of an article.
 _ASIDE = frozenset("nav header footer aside form dialog head button select".split())
 _ASIDE_WORDS = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie "
@@ -56,40 +69,74 @@ def _tag(match: re.Match) -> str:
     return f"{name} {marks}".strip()
 
 
+def _hash(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little") >> 1
+
+
 @lru_cache(1 << 16)
-def _token(text: str) -> int:
-    """What stands for a whole tag in a template, however long its attributes are."""
-    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+def _token(tag: str) -> int:
+    """What stands for a whole tag in a template: a negative number."""
+    return ~_hash(tag)
+
+
+def _pieces(page: str) -> Iterator[tuple[str, int | None, re.Match | None]]:
+    """Every text with its token (none if blank) and the markup after it.
+
+    The token of a text, a positive number, depends on the layout elements around it, so
+    that a phrase of the footer is not mistaken for the same phrase in an article.
+    """
+    path: list[str] = []
+    at = 0
+    for match in [*_MARKUP.finditer(page), None]:
+        text = page[at: match.start() if match else len(page)]
+        words = " ".join(text.split())
+        yield text, _hash("/".join(path) + " " + words) if words else None, match
+        if not match:
+            return
+        at = match.end()
+        name = (match["name"] or "").lower()
+        if name in _LAYOUT:
+            if not match["close"]:
+                path.append(name)
+            elif name in path:
+                del path[len(path) - 1 - path[::-1].index(name):]
 
 
-def layout_tags(page: str | None) -> list[tuple[int, int, int]]:
-    """Different layout tags of a page with how often and where (by order) they first occur."""
-    tags = [_token(_tag(m)) for m in _MARKUP.finditer(page or "") if m["name"] and m["name"].lower() in _LAYOUT]
-    first = {t: i for i, t in reversed(list(enumerate(tags)))}
-    return [(t, n, first[t]) for t, n in Counter(tags).items()]
+def page_tokens(page: str | None) -> Counter[int]:
+    """How often each text and each layout tag occurs on a page."""
+    found: Counter[int] = Counter()
+    for _, text, match in _pieces(page or ""):
+        if text is not None:
+            found[text] += 1
+        if match and match["name"] and match["name"].lower() in _LAYOUT:
+            found[_token(_tag(match))] += 1
+    return found
 
 
 def host_templates(pages: DataFrame, html_col: str, host_col: str, key_col: str) -> DataFrame:
-    """The template tags of every host: columns ``host_col``, ``template`` (array of tokens).
+    """The template of every host: columns ``host_col``, ``template`` (array of tokens).
 
-    Tags on too few of the host's pages are left out. Those with equal occurrence vectors form a class. Classes of tags that stand once on
-    each page that has them belong to the template; the others mark up its slots' content.
+    Tokens on too few of the host's pages are left out. Those with equal occurrence vectors
+    form a class. Tags belong to the template if they stand once on each page that has them,
+    texts if they stand equally often on each; the others are content of slots.
     """
 
-    @F.pandas_udf("array<struct<tag: bigint, n: int, place: int>>")
-    def tags(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: [{"tag": a, "n": n, "place": i} for a, n, i in layout_tags(t)])
+    @F.pandas_udf("array<struct<token: bigint, n: int>>")
+    def tokens(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: [{"token": a, "n": n} for a, n in page_tokens(t).items()])
 
-    found = pages.select(host_col, key_col, F.explode(tags(html_col)).alias("t")).select(host_col, key_col, "t.*")
+    sizes = materialize(pages.groupBy(host_col).agg(
+        F.count(F.lit(1)).alias("pages"), F.count_distinct(F.xxhash64(html_col)).alias("different")))
+    found = pages.select(host_col, key_col, F.explode(tokens(html_col)).alias("t")).select(host_col, key_col, "t.*")
     part = F.xxhash64(key_col, "n").cast("decimal(20,0)")
-    vectors = found.groupBy(host_col, "tag").agg(F.sum(part).alias("vector"), F.max("n").alias("most"), F.count(F.lit(1)).alias("on_pages"),
-                                                 F.avg("place").alias("place"))
-    sizes = materialize(pages.groupBy(host_col).agg(F.count(F.lit(1)).alias("pages")))
+    vectors = found.groupBy(host_col, "token").agg(F.sum(part).alias("vector"), F.max("n").alias("most"),
+                                                   F.min("n").alias("least"), F.count(F.lit(1)).alias("on_pages"))
     common = join_lookup(vectors, sizes, host_col).where(F.col("on_pages") >= SHARE * F.col("pages"))
-    classes = common.groupBy(host_col, "vector").agg(
-        F.max("most").alias("most"), F.min("place").alias("place"), F.collect_list("tag").alias("tags"))
-    return classes.where("most = 1").groupBy(host_col).agg(
-        F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("place", "tags"))), lambda c: c["tags"])).alias("template"))
+    classes = common.where((F.col("most") == 1) | (F.col("token") >= 0) & (F.col("most") == F.col("least"))).groupBy(
+        host_col, "vector", "most").agg(F.collect_list("token").alias("tokens"), F.first("different").alias("different"))
+    texts_too = (F.col("different") >= LEAST_PAGES) & ((F.size("tokens") >= LEAST_MEMBERS) | (F.col("most") > 1))
+    return classes.groupBy(host_col).agg(F.flatten(F.collect_list(
+        F.when(texts_too, F.col("tokens")).otherwise(F.filter("tokens", lambda t: t < 0)))).alias("template"))
 
 
 def _is_aside(tag: str) -> bool:
@@ -97,50 +144,103 @@ def _is_aside(tag: str) -> bool:
     return name in _ASIDE or not _ASIDE_WORDS.isdisjoint(marks)
 
 
-def article_text(page: str | None, template: frozenset[int]) -> str:
-    """Text of the slots that are neither aside nor outside the article, if the page has one.
+@dataclass(frozen=True)
+class _Element:
+    name: str
+    label: int  # the tag's token if it is in the template, else that of its name
+    in_template: bool
+    hinted: bool
+    main: bool  # whether it is, or holds, the main slot
 
-    ``template`` holds the host's template tags. An element stays open until its own end
-    tag or that of a template element around it, so missing end tags inside a slot do no
-    harm to the slots after it.
-    """
-    page = page or ""
-    open_: list[tuple[str, bool, bool, bool]] = []  # name, aside, article, in template
-    blocks: list[tuple[bool, str]] = []
-    words: list[str] = []
+    @property
+    def aside(self) -> bool:
+        return self.name in _CONTROLS or self.hinted and not self.main
 
-    def end_block() -> None:
-        text = " ".join(html.unescape("".join(words)).split())
-        if text:
-            blocks.append((any(x[2] for x in open_), text))
-        words.clear()
 
-    at = 0
-    for match in _MARKUP.finditer(page):
-        if not any(x[1] for x in open_):
-            words.append(page[at: match.start()])
-        at = match.end()
-        name = (match["name"] or "").lower()
-        if not name or name in _INLINE:
-            continue
-        end_block()
+def _texts(page: str, template: frozenset[int], main: tuple[int, ...]) -> Iterator[tuple[str, bool, bool, list[_Element]]]:
+    """Every text with whether it is template, whether a block ends after it, and the elements around it.
+
+    An element stays open until its own end tag or that of a template element around it, so
+    missing end tags inside a slot do no harm to the slots after it.
+    """
+    open_: list[_Element] = []
+    for text, token, match in _pieces(page):
+        name = (match["name"] or "").lower() if match else ""
+        yield text, token in template, not match or bool(name) and name not in _INLINE, open_
         if name not in _LAYOUT and name not in _ASIDE:
             continue
         if not match["close"]:
             tag = _tag(match)
-            open_.append((name, _is_aside(tag), name in _ARTICLE, _token(tag) in template))
+            known = _token(tag) in template
+            label = _token(tag if known else name)
+            at = len(open_)
+            on_way = at < len(main) and main[at] == label and (not open_ or open_[-1].main)
+            open_.append(_Element(name, label, known, _is_aside(tag), on_way))
             continue
         for i in range(len(open_) - 1, -1, -1):
-            if open_[i][0] == name:
+            if open_[i].name == name:
                 del open_[i:]
                 break
-            if open_[i][3] and _token("/" + open_[i][0]) in template and _token("/" + name) not in template:
+            if open_[i].in_template and _token("/" + open_[i].name) in template and _token("/" + name) not in template:
                 break  # a stray end tag from a slot's content can't end a template element
-    if not any(x[1] for x in open_):
-        words.append(page[at:])
-    end_block()
-    inside = any(a for a, _ in blocks)
-    return " ".join(text for a, text in blocks if a or not inside)
+
+
+def slot_weights(page: str | None, template: frozenset[int]) -> dict[tuple[tuple[int, ...], bool], float]:
+    """How much text each slot of a page holds, by the labels of the elements around it and whether one is an article."""
+    found: dict[tuple[tuple[int, ...], bool], float] = {}
+    for text, known, _, around in _texts(page or "", template, ()):
+        if not known and (size := len(text.strip())) and not any(e.name in _CONTROLS for e in around):
+            slot = tuple(e.label for e in around), any(e.name in _ARTICLE for e in around)
+            found[slot] = found.get(slot, 0.0) + size * HINT_WEIGHT ** sum(e.hinted for e in around)
+    return found
+
+
+def article_text(page: str | None, template: frozenset[int], main: tuple[int, ...] = (), in_article: bool = True) -> str:
+    """Text of a page's slots that aren't aside.
+
+    ``template`` holds the host's template, ``main`` the labels of the elements around its
+    main slot. If that lies in an article element (``in_article``), text outside of such
+    elements goes on pages that have one. An article that is template as a whole, as on
+    hosts that repeat one article, stays.
+    """
+    blocks: list[tuple[bool, str]] = []
+    whole: list[str] = []
+    words: list[str] = []
+    known_words: list[str] = []
+    for text, known, ends, around in _texts(page or "", template, main):
+        inside = any(e.name in _ARTICLE for e in around)
+        if not any(e.aside for e in around):
+            words.append(" " if known else text)
+            known_words.append(text if inside else "")
+        if ends:
+            if block := " ".join(html.unescape("".join(words)).split()):
+                blocks.append((inside, block))
+            if block := " ".join(html.unescape("".join(known_words)).split()):
+                whole.append(block)
+            words.clear()
+            known_words.clear()
+    if in_article and whole:
+        return " ".join(text for inside, text in blocks if inside) or " ".join(whole)
+    return " ".join(text for _, text in blocks) or " ".join(whole)
+
+
+def main_slots(pages: DataFrame, html_col: str, host_col: str) -> DataFrame:
+    """The slot with most text of every host: ``host_col``, ``main`` (labels of the elements around it), ``in_article``."""
+
+    @F.pandas_udf("array<struct<main: array<bigint>, in_article: boolean, weight: double>>")
+    def slots(htmls: pd.Series, found: pd.Series) -> pd.Series:
+        return pd.Series([[{"main": list(path), "in_article": inside, "weight": weight} for (path, inside), weight
+                           in slot_weights(h, frozenset(() if t is None else t)).items()] for h, t in zip(htmls, found)], dtype=object)
+
+    sums = (pages.select(host_col, F.explode(slots(html_col, "template")).alias("s")).select(host_col, "s.*")
+            .groupBy(host_col, "main", "in_article").agg(F.sum("weight").alias("weight")))
+    best = F.max_by(F.struct("main", "in_article"), F.struct(F.round("weight", 3), "main"))
+    return sums.groupBy(host_col).agg(best.alias("best")).select(host_col, "best.*")
+
+
+def _side(lookup: DataFrame, tokens: str) -> DataFrame:
+    held = lookup.agg(F.sum(F.size(tokens) + 8)).first()[0] or 0
+    return F.broadcast(lookup) if held <= BROADCAST_TOKENS else lookup
 
 
 def extract_text(pages: DataFrame, html_col: str = "html", url_col: str = "url", id_col: str = "page_id") -> DataFrame:
@@ -155,12 +255,15 @@ def extract_text(pages: DataFrame, html_col: str = "html", url_col: str = "url",
         "__host", F.lower(F.coalesce(F.regexp_extract(F.col(url_col), r"^[^:/?#]+://([^/?#]*)", 1), F.lit(""))))
     keyed = data.select("__host", F.xxhash64(id_col, url_col).alias("__page"), F.col(html_col).alias("__html"))
     templates = materialize(host_templates(keyed, "__html", "__host", "__page"))
-    held = templates.agg(F.sum(F.size("template") + 8)).first()[0] or 0
-    side = F.broadcast(templates) if held <= BROADCAST_TOKENS else templates
+    side = _side(templates, "template")
+    mains = _side(materialize(main_slots(keyed.join(side, "__host", "left"), "__html", "__host")), "main")
 
     @F.pandas_udf("string")
-    def text(htmls: pd.Series, found: pd.Series) -> pd.Series:
-        return pd.Series([article_text(h, frozenset(() if t is None else t)) for h, t in zip(htmls, found)], dtype=object)
+    def text(htmls: pd.Series, found: pd.Series, main: pd.Series, in_article: pd.Series) -> pd.Series:
+        return pd.Series([article_text(h, frozenset(() if t is None else t), () if m is None else tuple(m), a is None or bool(a))
+                          for h, t, m, a in zip(htmls, found, main, in_article)], dtype=object)
 
-    return (data.join(side, "__host", "left").withColumn("text", text(F.col(html_col), F.col("template")))
+    marked = data.join(side.withColumnRenamed("template", "__template"), "__host", "left").join(
+        mains.select("__host", F.col("main").alias("__main"), F.col("in_article").alias("__in")), "__host", "left")
+    return (marked.withColumn("text", text(F.col(html_col), F.col("__template"), F.col("__main"), F.col("__in")))
             .withColumn("n_chars", F.char_length("text").cast("long")).select(*data.drop("__host").columns, "text", "n_chars"))

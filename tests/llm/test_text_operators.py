@@ -181,6 +181,18 @@ def test_page_text_reads_long_attributes_whole():
     assert page_text.article_text(page, frozenset()) == "A tale"
 
 
+def test_page_text_finds_template_and_slots_without_telling_names(spark):
+    page = ('<html><body class="single-post right-sidebar"><div class="c1"><a>Home</a> <a>About us</a></div>'
+            '<div class="c2 share-enabled"><h1>Title {0}</h1><p>Story number {0} goes on for a while</p>'
+            '<div class="comments">reply {0}</div></div><div class="c3">All rights <b>reserved</b></div></body></html>')
+    rows = [(i, f"http://h.example/{i}", page.replace("{0}", str(i))) for i in range(8)]
+    rows += [(10 + i, f"http://copies.example/{i}", "<div>One text</div>") for i in range(8)]
+    found = {r.page_id: r.text for r in page_text.extract_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(found[i] == f"Title {i} Story number {i} goes on for a while" for i in range(8))
+    assert all(found[10 + i] == "One text" for i in range(8))
+
+
 def test_tags_of_single_pages_are_no_template(spark):
     rows = [(i, "h", f'<body><article id="post-{i}">text {i}</article></body>') for i in range(30)]
     templates = page_text.host_templates(spark.createDataFrame(rows, "page long, host string, html string"), "html", "host", "page")
