@@ -51,6 +51,7 @@ _LAYOUT = frozenset("html body div section article main nav header footer aside
 _INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strike "
                     "strong sub sup time tt u var wbr".split())
 _ARTICLE = frozenset(("article", "main"))
+_NEVER_ASIDE = _ARTICLE | {"html", "body"}
 # Elements without any text of an article, and never around one.
 _CONTROLS = frozenset("head button select".split())
 # Elements, and words in a class, id or role, that mark what isn't part of an article.
@@ -175,7 +176,7 @@ def _texts(page: str, template: frozenset[int], main: tuple[int, ...]) -> Iterat
             label = _token(tag if known else name)
             at = len(open_)
             on_way = at < len(main) and main[at] == label and (not open_ or open_[-1].main)
-            open_.append(_Element(name, label, known, _is_aside(tag), on_way))
+            open_.append(_Element(name, label, known, name not in _NEVER_ASIDE and _is_aside(tag), on_way))
             continue
         for i in range(len(open_) - 1, -1, -1):
             if open_[i].name == name:

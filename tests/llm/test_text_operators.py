@@ -193,6 +193,11 @@ def test_page_text_finds_template_and_slots_without_telling_names(spark):
     assert all(found[10 + i] == "One text" for i in range(8))
 
 
+def test_articles_are_never_aside():
+    page = '<body class="right-sidebar"><article class="post share-enabled">A tale</article></body>'
+    assert page_text.article_text(page, frozenset()) == "A tale"
+
+
 def test_tags_of_single_pages_are_no_template(spark):
     rows = [(i, "h", f'<body><article id="post-{i}">text {i}</article></body>') for i in range(30)]
     templates = page_text.host_templates(spark.createDataFrame(rows, "page long, host string, html string"), "html", "host", "page")
