@@ -7,20 +7,25 @@ nearest to it as it takes to find the wanted share of all close pairs.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from heapq import heappop, heappush
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerml.llm.components import connected_components
 from ledgerml.session import materialize
 
-# Vectors that the codebooks and the number of visited cells are fitted on, at most.
+# Vectors that the codebooks are fitted on, at most.
 SAMPLE = 20_000
+# Vectors whose partners among all rows are found by brute force, to fit the number of visited cells.
+QUERIES = 2048
+# If fewer of them have partners, made-up partners at the least similarity are measured as well.
+ENOUGH_ASKED = 200
 ROWS_PER_CELL = 256
 MAX_CENTROIDS = 1024
 TARGET_RECALL = 0.995
@@ -76,29 +81,82 @@ class MultiIndex:
         return [nearest_cells(x, y, wanted or self.visits) for x, y in zip(a, b)]
 
     @classmethod
-    def fit(cls, unit: np.ndarray, group: np.ndarray, centroids: int, least: float, seed: int = 3) -> MultiIndex:
-        """Codebooks from a sample of unit vectors, and the visits that find enough of its close pairs."""
+    def fit(cls, unit: np.ndarray, centroids: int, seed: int = 3) -> MultiIndex:
+        """Codebooks from a sample of unit vectors; one cell is visited until more turn out to be needed."""
         rng = np.random.default_rng(seed)
         half = unit.shape[1] // 2
-        index = cls(_codebook(unit[:, :half], centroids, rng), _codebook(unit[:, half:], centroids, rng), 1)
-        most = min(64, len(index.left) * len(index.right))
-        cells = np.array(index.cells(unit, most))
-        ranks = []
-        for g in np.unique(group):
-            own = np.flatnonzero(group == g)
-            for at in range(0, len(own), 1000):
-                i, j = np.nonzero(unit[own[at: at + 1000]] @ unit[own].T >= least)
-                i, j = own[i + at], own[j]
-                i, j = i[i != j], j[i != j]
-                # Place of j's cell in i's walk; a pair is found from either side.
-                place = lambda x, y: np.where((hit := cells[x] == cells[y, :1]).any(1), hit.argmax(1), most)
-                for cut in range(0, len(i), 100_000):
-                    x, y = i[cut: cut + 100_000], j[cut: cut + 100_000]
-                    ranks.append(np.bincount(np.minimum(place(x, y), place(y, x)), minlength=most + 1))
-        if not ranks or not (found := np.sum(ranks, axis=0)).sum():
-            return cls(index.left, index.right, min(4, most))
-        enough = np.cumsum(found) >= TARGET_RECALL * found.sum()
-        return cls(index.left, index.right, min(most, int(enough.argmax()) + 1))
+        return cls(_codebook(unit[:, :half], centroids, rng), _codebook(unit[:, half:], centroids, rng), 1)
+
+    def distances(self, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        half = self.left.shape[1]
+        return _distances(unit[:, :half], self.left), _distances(unit[:, half:], self.right)
+
+
+def _place(left: np.ndarray, right: np.ndarray, cell: tuple[int, int]) -> int:
+    """Place of a cell, from 1, when cells are walked by the sum of their distances; ties count as before it."""
+    bound = left[cell[0]] + right[cell[1]] + 1e-12
+    near = left[left + right.min() <= bound]
+    return int(np.searchsorted(np.sort(right), bound - near, side="right").sum())
+
+
+def visits_needed(x: tuple[np.ndarray, np.ndarray], y: tuple[np.ndarray, np.ndarray], i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """For pairs of row i of ``x`` and j of ``y``, how many cells one must visit to meet the other in its home cell.
+
+    ``x`` and ``y`` are distances to the left and to the right centroids.
+    """
+    x_home, y_home = (np.stack([part.argmin(axis=1) for part in side], axis=1) for side in (x, y))
+    out = np.ones(len(i), dtype=np.int64)
+    for at in np.flatnonzero((x_home[i] != y_home[j]).any(axis=1)):
+        m, n = i[at], j[at]
+        out[at] = min(_place(x[0][m], x[1][m], y_home[n]), _place(y[0][n], y[1][n], x_home[m]))
+    return out
+
+
+def _partners_at(unit: np.ndarray, least: float, rng: np.random.Generator) -> np.ndarray:
+    """For each unit vector another one whose cosine with it is just ``least``, in a random direction."""
+    side = rng.normal(size=unit.shape)
+    side -= (side * unit).sum(1, keepdims=True) * unit
+    side /= np.maximum(np.linalg.norm(side, axis=1, keepdims=True), 1e-300)
+    return least * unit + max(0.0, 1 - least ** 2) ** 0.5 * side
+
+
+def fit_visits(different: DataFrame, index: MultiIndex, queries: pd.DataFrame, dims: int, least: float) -> int:
+    """The number of visits that finds the wanted share of the queries' partners.
+
+    Every row is compared with every query of its group. All queries with partners weigh the
+    same, so that one large group of copies doesn't hide what small ones need. ``different``
+    and ``queries`` have the columns g, v and id.
+    """
+    unit = _unit(queries["v"], dims)
+    held = different.sparkSession.sparkContext.broadcast((index, unit, queries["g"].to_numpy(), queries["id"].to_numpy()))
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        index, asked, group, ids = held.value
+        homes = index.distances(asked)
+        found: Counter[tuple[int, int]] = Counter()
+        for batch in batches:
+            for at in range(0, len(batch), BLOCK_ROWS):
+                rows = batch.iloc[at: at + BLOCK_ROWS]
+                x = _unit(rows["v"], dims)
+                close = (x @ asked.T >= least) & (rows["g"].to_numpy()[:, None] == group) & (rows["id"].to_numpy()[:, None] != ids)
+                some = np.flatnonzero(close.any(axis=1))
+                if len(some):
+                    i, j = np.nonzero(close[some])
+                    found.update(zip(j.tolist(), visits_needed(index.distances(x[some]), homes, i, j).tolist()))
+        yield pd.DataFrame({"query": [q for q, _ in found], "visits": [v for _, v in found], "pairs": list(found.values())},
+                           dtype="int64")
+
+    pairs = (different.select("g", "v", "id").mapInPandas(count, "query long, visits long, pairs long")
+             .groupBy("query", "visits").agg(F.sum("pairs").alias("pairs")))
+    share = F.col("pairs") / F.sum("pairs").over(Window.partitionBy("query"))
+    needed = Counter({r.visits: r.share for r in pairs.select("visits", share.alias("share"))
+                      .groupBy("visits").agg(F.sum("share").alias("share")).collect()})
+    if sum(needed.values()) < ENOUGH_ASKED:
+        own = np.arange(len(unit))
+        partners = _partners_at(unit, least, np.random.default_rng(5))
+        needed.update(visits_needed(index.distances(unit), index.distances(partners), own, own).tolist())
+    visits, weights = zip(*sorted(needed.items()))
+    return int(visits[(np.cumsum(weights) >= TARGET_RECALL * sum(weights) - 1e-9).argmax()])
 
 
 def _unit(vectors: pd.Series, dims: int) -> np.ndarray:
@@ -158,8 +216,8 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98, id_col: str
     vectors are compared once and counted as often as they occur. Rows without an id, a
     group or a usable vector (null, empty, all zero, or with null or non-finite components)
     link with nothing, and vectors of different length neither. Ids are whole numbers;
-    repeated ids count as one node. The codebooks come from a bounded sample, the search
-    covers all rows.
+    repeated ids count as one node. The codebooks come from a bounded sample; the
+    number of visited cells is raised until it finds enough of all partners of a fixed set of vectors.
     """
     spark = vectors.sparkSession
     rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("v"), F.col(group_col).alias("g"))
@@ -176,7 +234,10 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98, id_col: str
     sample = (different.select("v", F.xxhash64("g", F.size("v")).alias("g"), "id").orderBy(F.xxhash64("id"), "id")
               .limit(SAMPLE).toPandas())
     centroids = int(min(MAX_CENTROIDS, max(1, round((sizes["n"] / ROWS_PER_CELL) ** 0.5))))
-    index = spark.sparkContext.broadcast(MultiIndex.fit(_unit(sample["v"], dims), sample["g"].to_numpy(), centroids, least))
+    fitted = MultiIndex.fit(_unit(sample["v"], dims), centroids)
+    keyed = different.select(F.xxhash64("g", F.size("v")).alias("g"), "v", "id")
+    index = spark.sparkContext.broadcast(
+        replace(fitted, visits=fit_visits(keyed, fitted, sample.head(QUERIES), dims, least)))
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

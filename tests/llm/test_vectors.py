@@ -1,6 +1,7 @@
 import numpy as np
+import pandas as pd
 
-from ledgerml.llm.vectors import near_duplicate_vectors, nearest_cells
+from ledgerml.llm.vectors import MultiIndex, fit_visits, near_duplicate_vectors, nearest_cells
 
 
 def test_cells_come_in_order_of_distance():
@@ -28,3 +29,21 @@ def test_links_match_brute_force(spark):
     assert (got <= want).all() and got.sum() >= 0.99 * want.sum() > 1000
     assert all(found[i].component_id <= i and found[i].kept == (found[i].component_id == i) for i in ids)
     assert all(found[i].n_links == 0 and found[i].kept for i in range(3000, 3007))
+
+
+def test_visits_rise_until_rare_pairs_are_found(spark):
+    rng = np.random.default_rng(4)
+    unit = rng.normal(size=(3000, 16))
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    index = MultiIndex.fit(unit, 64)
+    rows = pd.DataFrame({"g": 0, "v": unit.tolist(), "id": range(3000)})
+    # The queries' partners are among the other rows.
+    queries = rows.head(300)
+    side = rng.normal(size=(300, 16))
+    side -= (side * unit[:300]).sum(1, keepdims=True) * unit[:300]
+    near = 0.8 * unit[:300] + 0.6 * side / np.linalg.norm(side, axis=1, keepdims=True)
+    rows = pd.concat([rows, pd.DataFrame({"g": 0, "v": near.tolist(), "id": range(3000, 3300)})])
+    visits = fit_visits(spark.createDataFrame(rows), index, queries, 16, 0.799)
+    assert visits > 64
+    there, back = index.cells(unit[:300], visits), index.cells(near, visits)
+    assert np.mean([b[0] in a or a[0] in b for a, b in zip(there, back)]) >= 0.98
