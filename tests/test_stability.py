@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerml.operators.forest import RandomForest
@@ -46,3 +48,22 @@ def test_neighbours_equal_brute_force_with_an_extreme_value_and_equal_rows(spark
     want = {(q, n, d, rank) for q, x, z in asked for rank, (d, n) in enumerate(
         sorted(((x - a) ** 2 + (z - b) ** 2, i) for i, a, b in points if a is not None)[:4], 1)}
     assert {tuple(r) for r in found.collect()} == want
+
+
+def test_tree_grid_tells_many_customers_apart(spark):
+    rows = spark.range(4500).select(
+        F.col("id").alias("invoice_id"), F.lit(0).alias("ts"), (F.col("id") % 300).alias("customer"),
+        F.pmod(F.xxhash64(F.col("id") % 300), F.lit(1000)).cast("double").alias("amount"))
+    table = rows.select("*", F.col("customer").alias("customer_enc"),
+                        *[F.lit(0).alias(c) for c in invoice_models.FEATURES if c != "customer_enc"])
+    grid = {(r.max_depth, r.min_samples_split): r.mean_rmse for r in invoice_models.tree_grid(table).collect()}
+    assert len(grid) == 12 and grid[None, 2] < 1e-6 < grid[7, 2] < grid[3, 2]
+
+
+@pytest.mark.parametrize("limits", [(None, 2), (3, 2), (None, 40)])
+def test_cut_trees_do_not_depend_on_where_they_grow(spark, limits):
+    rows = spark.range(600).select("id", (F.col("id") % 37).alias("a"), (F.col("id") % 11).alias("b"),
+                                   F.pmod(F.xxhash64("id"), F.lit(100)).cast("double").alias("y"))
+    found = [RandomForest.fit(rows, ["a", "b"], "y", [], 1, 1, hand_over, every_row=True)
+             .predict(rows, ["a", "b"], "p", *limits).orderBy("id").toPandas()["p"] for hand_over in (100, 10_000)]
+    assert np.allclose(*found)
