@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerml.llm import (
-    bpe, language, line_quality, lines, mixing, page_text, repeats, simhash, toxicity, vectors,
+    bpe, language, line_quality, lines, mixing, neighbours, page_text, repeats, simhash, toxicity, vectors,
 )
 from ledgerml.sources.tables import read_table
 
@@ -78,6 +78,11 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return vectors.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), 0.98)
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten embeddings nearest to every hundredth one."""
+    return neighbours.nearest_neighbours(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0, 10)
+
+
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of each document, and digests of its token ids and of their decoded text."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
