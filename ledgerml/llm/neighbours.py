@@ -160,11 +160,17 @@ def _first(rows: DataFrame, by: str, k: int, place: str = "place") -> DataFrame:
     return rows.withColumn(place, F.row_number().over(order)).where(F.col(place) <= k)
 
 
-def fit_visits(hashing: CrossPolytopes, asked: DataFrame, different: DataFrame, k: int) -> int:
+def _search_all(guests: DataFrame, hosts: DataFrame, rows: int, k: int) -> DataFrame:
+    """As ``_search``, but every guest meets all of the ``rows`` hosts, which are dealt into blocks."""
+    blocks = -(-rows // BLOCK_ROWS)
+    return _search(guests.select(F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("cell"), "id", "v"),
+                   hosts.select(F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("cell"), "id", "v"), k)
+
+
+def fit_visits(hashing: CrossPolytopes, asked: DataFrame, different: DataFrame, rows: int, k: int) -> int:
     """The smallest number of visits per table that meets the wanted share of the measured queries' neighbours."""
     sample = asked.orderBy(F.xxhash64("id"), "id").limit(MEASURED_QUERIES).select("id", "v")
-    everywhere = lambda rows: rows.select(F.lit(0).alias("cell"), "id", "v")
-    pairs = _search(everywhere(materialize(sample)), everywhere(different), k)
+    pairs = _search_all(materialize(sample), different, rows, k)
     vectors = different.select(F.col("id").alias("other"), F.col("v").alias("w"))
     pairs = (pairs.where("guest <> id").join(different.select(F.col("id").alias("guest"), "v"), "guest")
              .join(vectors, F.col("id") == F.col("other")).select("v", "w").toPandas())
@@ -207,8 +213,10 @@ def nearest_neighbours(vectors: DataFrame, asks: Column, k: int = 10, id_col: st
     queries = materialize(queries)
     asked = materialize(different.join(queries.select("id").distinct(), "id").select("id", "v"))
     total = different.count()
-    hashing = CrossPolytopes.sized(max(length, 1), total)
-    hashing = replace(hashing, visits=fit_visits(hashing, asked, different, k + 1))
+    if not total:
+        return vectors.sparkSession.createDataFrame([], f"query_id long, rank int, {id_col} long, score double")
+    hashing = CrossPolytopes.sized(length, total)
+    hashing = replace(hashing, visits=fit_visits(hashing, asked, different, total, k + 1))
 
     def cells(wanted: int):
         def place(batches):
@@ -228,9 +236,8 @@ def nearest_neighbours(vectors: DataFrame, asks: Column, k: int = 10, id_col: st
     enough = found.groupBy("guest").count().where(F.col("count") >= min(k + 1, total)).select(F.col("guest").alias("id"))
     short = materialize(asked.join(enough, "id", "left_anti"))
     if not short.isEmpty():
-        everywhere = lambda df: df.select(F.lit(0).alias("cell"), "id", "v")
         found = found.join(short.select(F.col("id").alias("guest")), "guest", "left_anti").unionByName(
-            _search(everywhere(short), everywhere(different), k + 1))
+            _search_all(short, different, total, k + 1))
 
     met = (found.select("guest", "id", "score").join(different.select("id", "ids"), "id")
            .select("guest", "score", F.explode("ids").alias("id")))
