@@ -12,6 +12,7 @@ import gc
 import hashlib
 import json
 import re
+from array import array
 from collections.abc import Iterator
 
 import ahocorasick
@@ -27,7 +28,9 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 _SPACE_AFTER_SPACE = re.compile(r"\s ")
 
 # Encoded words that a Python worker remembers; the memory starts anew when it is full.
-REMEMBERED_WORDS = 120_000
+REMEMBERED_WORDS = 160_000
+# Tested pairs of tokens that it remembers likewise.
+REMEMBERED_PAIRS = 250_000
 
 # Texts whose ids are held in memory together before they go back to Spark.
 TEXTS_AT_ONCE = 500
@@ -58,6 +61,21 @@ class _Remembered(dict):
         return ids
 
 
+class _Follows(dict):
+    """Whether each token may follow the token ``left`` in an encoding; pairs are tested when first met."""
+
+    __slots__ = ("_encoder", "_left")
+
+    def __init__(self, encoder: BytePairEncoder, left: int):
+        super().__init__()
+        self._encoder, self._left = encoder, left
+
+    def __missing__(self, token: int) -> bool:
+        self._encoder.pairs += 1
+        fits = self[token] = self._encoder.compatible(self._left, token)
+        return fits
+
+
 class BytePairEncoder:
     """Encoder and decoder for a byte-level vocabulary in the ``tokenizers`` JSON format."""
 
@@ -81,12 +99,17 @@ class BytePairEncoder:
             "(" + "|".join(map(regex.escape, sorted(self._special, key=len, reverse=True))) + ")") if self._special else None
         self._split = regex.compile(SPLIT)
         self._endings = ahocorasick.Automaton()
+        self._single = {self._bytes[i][0]: i for i in self._made if len(self._bytes[i]) == 1}
         for i in self._made:
             token = self._bytes[i]
-            self._endings.add_word(token.decode("latin-1"), (len(token), i))
+            if len(token) > 1:
+                self._endings.add_word(token.decode("latin-1"), (len(token), i))
         self._endings.make_automaton()
-        self._fits: dict[int, bool] = {}
-        self._words = _Remembered(lambda w: np.array(self.encode_word(w.encode("utf-8")), dtype="<u4").tobytes())
+        self._after = [_Follows(self, i) for i in range(len(self._table))]
+        self._length = [*map(len, self._table)]
+        self.pairs = 0
+        self._at_start = dict.fromkeys(self._made, True)
+        self._words = _Remembered(lambda w: array("I", self.encode_word(w.encode("utf-8"))).tobytes())
         self._after_space = _Remembered(lambda piece: self._by_word(" " + piece))
 
     def compatible(self, left: int, right: int) -> bool:
@@ -111,28 +134,23 @@ class BytePairEncoder:
 
     def encode_word(self, word: bytes) -> list[int]:
         """Token ids of one word (any bytes), by the last token of every prefix."""
-        last = [-1] * (len(word) + 1)
-        start_of = [0] * (len(word) + 1)
-        fits = self._fits
-        if len(fits) >= REMEMBERED_WORDS:
-            fits.clear()
+        after = self._after
+        if self.pairs >= REMEMBERED_PAIRS:
+            for follows in after:
+                follows.clear()
+            self.pairs = 0
+        # By last byte of a prefix: its last token, and what may follow that. It is the byte alone
+        # unless a longer token fits. The empty prefix comes last, at -1.
+        last = [*map(self._single.__getitem__, word)]
+        follows = [*map(after.__getitem__, last), self._at_start]
+        settled = -1
         for end, (length, token) in self._endings.iter(word.decode("latin-1")):
-            end += 1
-            if last[end] >= 0:
-                continue
-            start = end - length
-            if start:
-                pair = last[start] << 32 | token
-                fit = fits.get(pair)
-                if fit is None:
-                    fit = fits[pair] = self.compatible(last[start], token)
-                if not fit:
-                    continue
-            last[end], start_of[end] = token, start
-        ids, at = [], len(word)
-        while at:
+            if end != settled and follows[end - length][token]:
+                last[end], follows[end], settled = token, after[token], end
+        ids, at, length = [], len(word) - 1, self._length
+        while at >= 0:
             ids.append(last[at])
-            at = start_of[at]
+            at -= length[last[at]]
         return ids[::-1]
 
     def _by_word(self, text: str) -> bytes:
