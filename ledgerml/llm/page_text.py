@@ -2,9 +2,10 @@
 
 Tags and texts that occur equally often on the same pages of a host form an equivalence
 class. Classes with enough members, on enough pages, are the host's template, put there by
-the site and not by the author; what stands between them are slots. Template text goes,
-wherever it stands. The slot that holds most text of the host is its main slot. Names such
-as ``menu`` in a tag are a hint that an element beside the main slot is no article.
+the site and not by the author; what stands between them are slots. The slot that holds most
+text of the host is its main slot. Template text goes where it stands outside of articles and
+of the main slot. Names such as ``menu`` in a tag are a hint that an element beside the main
+slot is no article; inside of one, only tags and names that say nothing else count.
 Occurrence vectors are compared by hash sums over pages, so a host of any size is counted
 by partial aggregates and never gathered.
 """
@@ -18,6 +19,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from hashlib import blake2b
+from itertools import takewhile
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -43,11 +45,13 @@ HINT_WEIGHT = 0.25
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|$)|<(?P<raw>script|style|noscript|template|textarea|svg|iframe)\b[^>]*>.*?(?:</(?P=raw)\s*>|$)"
-    r"|<(?P<close>/?)(?P<name>[a-zA-Z][a-zA-Z0-9:-]*)(?P<attrs>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S | re.I)
-_MARKED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+    r"|<(?P<close>/?)(?P<name>[a-zA-Z][a-zA-Z0-9:-]*)(?P<attrs>(?:[^>=]|=\s*+(?:\"[^\"]*\"|'[^']*'|[^\s>]*+))*+)>|<[!?/][^>]*>", re.S | re.I)
+_MARKED = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 # Elements that lay out a page; only these can open a slot.
 _LAYOUT = frozenset("html body div section article main nav header footer aside form table ul ol dl figure dialog".split())
+# These belong to the text around them, so they are no slots of their own.
+_LISTS = frozenset("ul ol dl figure".split())
 _INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strike "
                     "strong sub sup time tt u var wbr".split())
 _ARTICLE = frozenset(("article", "main"))
@@ -59,6 +63,11 @@ _ASIDE = frozenset("nav header footer aside form dialog head button select".spli
 _ASIDE_WORDS = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie "
                          "cookies disqus footer header masthead menu nav navbar navigation newsletter notice popup promo "
                          "related share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+# Words that may stand beside those above in the name of such an element inside an article.
+_PLAIN_WORDS = frozenset("area article bar block body box button buttons container content form inner items links list post "
+                         "section text thread top bottom wrap wrapper".split())
+# Inside an article these elements belong to it.
+_PART_OF_ARTICLE = frozenset(("header", "footer"))
 
 
 def _tag(match: re.Match) -> str:
@@ -145,6 +154,14 @@ def _is_aside(tag: str) -> bool:
     return name in _ASIDE or not _ASIDE_WORDS.isdisjoint(marks)
 
 
+def _is_aside_inside(tag: str) -> bool:
+    """The same for an element inside an article: a whole class, id or role must speak of nothing else."""
+    name, *names = tag.split(" ")
+    parts = [re.split(r"[^a-z0-9]+", n) for n in names]
+    return name in _ASIDE - _PART_OF_ARTICLE or any(
+        not _ASIDE_WORDS.isdisjoint(p) and _ASIDE_WORDS.union(_PLAIN_WORDS).issuperset(p) for p in parts)
+
+
 @dataclass(frozen=True)
 class _Element:
     name: str
@@ -152,6 +169,7 @@ class _Element:
     in_template: bool
     hinted: bool
     main: bool  # whether it is, or holds, the main slot
+    inside: bool  # whether it is, or lies in, an article or the main slot
 
     @property
     def aside(self) -> bool:
@@ -176,7 +194,10 @@ def _texts(page: str, template: frozenset[int], main: tuple[int, ...]) -> Iterat
             label = _token(tag if known else name)
             at = len(open_)
             on_way = at < len(main) and main[at] == label and (not open_ or open_[-1].main)
-            open_.append(_Element(name, label, known, name not in _NEVER_ASIDE and _is_aside(tag), on_way))
+            within = bool(open_) and open_[-1].inside
+            hinted = name not in _NEVER_ASIDE and (_is_aside_inside(tag) if within else _is_aside(tag))
+            inside = within or name in _ARTICLE or on_way and at + 1 == len(main) and name not in _NEVER_ASIDE
+            open_.append(_Element(name, label, known, hinted, on_way, inside))
             continue
         for i in range(len(open_) - 1, -1, -1):
             if open_[i].name == name:
@@ -190,8 +211,10 @@ def slot_weights(page: str | None, template: frozenset[int]) -> dict[tuple[tuple
     """How much text each slot of a page holds, by the labels of the elements around it and whether one is an article."""
     found: dict[tuple[tuple[int, ...], bool], float] = {}
     for text, known, _, around in _texts(page or "", template, ()):
-        if not known and (size := len(text.strip())) and not any(e.name in _CONTROLS for e in around):
-            slot = tuple(e.label for e in around), any(e.name in _ARTICLE for e in around)
+        in_article = any(e.name in _ARTICLE for e in around)
+        if (in_article or not known) and (size := len(text.strip())) and not any(e.name in _CONTROLS for e in around):
+            outer = takewhile(lambda e: e.name not in _LISTS, around)
+            slot = tuple(e.label for e in outer), in_article
             found[slot] = found.get(slot, 0.0) + size * HINT_WEIGHT ** sum(e.hinted for e in around)
     return found
 
@@ -201,28 +224,21 @@ def article_text(page: str | None, template: frozenset[int], main: tuple[int, ..
 
     ``template`` holds the host's template, ``main`` the labels of the elements around its
     main slot. If that lies in an article element (``in_article``), text outside of such
-    elements goes on pages that have one. An article that is template as a whole, as on
-    hosts that repeat one article, stays.
+    elements goes on pages that have one. Within articles and the main slot no text counts
+    as template, however many pages share it.
     """
     blocks: list[tuple[bool, str]] = []
-    whole: list[str] = []
     words: list[str] = []
-    known_words: list[str] = []
     for text, known, ends, around in _texts(page or "", template, main):
-        inside = any(e.name in _ARTICLE for e in around)
         if not any(e.aside for e in around):
-            words.append(" " if known else text)
-            known_words.append(text if inside else "")
+            own = around and (around[-1].inside or around[-1].main and len(around) == len(main))
+            words.append(text if own or not known else " ")
         if ends:
             if block := " ".join(html.unescape("".join(words)).split()):
-                blocks.append((inside, block))
-            if block := " ".join(html.unescape("".join(known_words)).split()):
-                whole.append(block)
+                blocks.append((any(e.name in _ARTICLE for e in around), block))
             words.clear()
-            known_words.clear()
-    if in_article and whole:
-        return " ".join(text for inside, text in blocks if inside) or " ".join(whole)
-    return " ".join(text for _, text in blocks) or " ".join(whole)
+    article = in_article and " ".join(text for inside, text in blocks if inside)
+    return article or " ".join(text for _, text in blocks)
 
 
 def main_slots(pages: DataFrame, html_col: str, host_col: str) -> DataFrame:

@@ -193,6 +193,33 @@ def test_page_text_finds_template_and_slots_without_telling_names(spark):
     assert all(found[10 + i] == "One text" for i in range(8))
 
 
+@pytest.mark.parametrize("pages", [4, 40])
+def test_articles_keep_text_that_all_pages_share(spark, pages):
+    page = ('<body><nav>Home</nav><article class="post"><header><h1>Cake {0}</h1></header><section class="related-work">Bakers</section>'
+            '<h2>Ingredients</h2><ul><li>flour {0} g</ul><h2>Method</h2><p>Bake</p><p>Serve warm.</p><div class="social-history">Old'
+            '</div><div class="comments-list">Yum {0}</div><aside>Ad</aside></article><div>Open daily</div></body>')
+    rows = [(i, "http://h.example/", page.replace("{0}", str(i))) for i in range(pages)]
+    found = page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert len(found) == pages
+    assert all(r.text == f"Cake {r.page_id} Bakers Ingredients flour {r.page_id} g Method Bake Serve warm. Old" for r in found)
+
+
+def test_main_slots_keep_text_that_all_pages_share(spark):
+    page = ('<body><div class="c1">Home</div><div class="c2"><h1>Cake {0}</h1><h2>Ingredients</h2><ul><li>flour and {0} g of '
+            'sugar</ul><h2>Method</h2><p>Serve warm.</p></div><div class="c3">Open daily</div></body>')
+    rows = [(i, "http://h.example/", page.replace("{0}", str(i))) for i in range(9)]
+    found = page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert all(r.text == f"Cake {r.page_id} Ingredients flour and {r.page_id} g of sugar Method Serve warm." for r in found)
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<p data-x=it's>Hello</p><p>that's fine</p><p>more</p>", "Hello that's fine more"),
+    ("<p title='a > b'>x</p><p title=\"it's\">y</p><p a=\"b>z</p>", "x y z"), ("<a " + "b=c" * 5000, "<a " + "b=c" * 5000),
+])
+def test_attributes_are_read_as_browsers_do(page, text):
+    assert page_text.article_text(page, frozenset()) == text
+
+
 def test_articles_are_never_aside():
     page = '<body class="right-sidebar"><article class="post share-enabled">A tale</article></body>'
     assert page_text.article_text(page, frozenset()) == "A tale"
