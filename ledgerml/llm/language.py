@@ -51,11 +51,11 @@ class LanguageModel:
     least_score: float  # below it an answer is marked as uncertain
 
     def probabilities(self, column: pa.Array) -> np.ndarray:
-        out = np.zeros((len(column), len(self.languages)))
+        out = np.zeros((len(column), len(self.bias)))
         for first, end, data, offsets in tb.chunks(column):
             bucket, text = _subwords(data, offsets)
             n = np.maximum(np.bincount(text, minlength=end - first), 1)
-            for k in range(len(self.languages)):
+            for k in range(len(self.bias)):
                 out[first:end, k] = np.bincount(text, weights=self.votes[bucket, k], minlength=end - first) / n
         return _softmax((out + self.bias) / self.temperature)
 
@@ -84,14 +84,15 @@ def fit_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     Embeddings and softmax weights are learned together on four fifths of the sample. The
     rest sets the softmax temperature and the lowest score at which answers are right
-    ``accuracy`` of the time. At least one labelled text is needed.
+    ``accuracy`` of the time. Without any labelled text, as in an empty table, the model
+    knows no language and calls every text undetermined.
     """
     rows = docs.where(F.col(text_col).rlike(_LETTER))
     ids = per_class_sample(rows.select(id_col, lang_col), lang_col, sample_per_language, id_col)
     found = (texts_of(ids.withColumnRenamed(lang_col, "__lang"), docs, id_col, text_col)
              .orderBy(F.xxhash64(F.lit(11), id_col), id_col).select(text_col, "__lang").toArrow())
     if not found.num_rows:
-        raise ValueError("no text has both letters and a language to learn from")
+        return LanguageModel([], np.zeros((BUCKETS, 1)), np.zeros(1), 1.0, 1.0)
     languages = sorted(set(found.column(1).to_pylist()))
     y = np.array([languages.index(v) for v in found.column(1).to_pylist()])
     features = _features(found.column(0).combine_chunks())
@@ -146,8 +147,9 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
         m = shipped.value
         p = m.probabilities(texts)
         lettered = pc.match_substring_regex(texts, _LETTER).fill_null(False).to_numpy(zero_copy_only=False)
+        lettered = lettered & bool(m.languages)
         score = np.where(lettered, p.max(axis=1), 0.0)
-        names = np.where(lettered, np.array(m.languages, dtype=object)[p.argmax(axis=1)], UNDETERMINED)
+        names = np.where(lettered, np.array(m.languages or [UNDETERMINED], dtype=object)[p.argmax(axis=1)], UNDETERMINED)
         return pa.StructArray.from_arrays(
             [pa.array(names, pa.string()), pa.array(score), pa.array(lettered & (score >= m.least_score))],
             names=["lang_pred", "score", "certain"])

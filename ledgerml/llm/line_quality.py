@@ -113,6 +113,10 @@ class LineTable:
         return cls(counts, owner, n_words, features)
 
 
+# Lines that are fitted as one chain; longer texts count as several, which loses one pair of neighbours each.
+CHAIN_LINES = 400
+
+
 @dataclass(frozen=True)
 class LineModel:
     """Votes of the features for content, and how much a line's label pulls at the next one's."""
@@ -151,6 +155,8 @@ def _fit(features: np.ndarray, text: np.ndarray, content: np.ndarray, steps: int
     """Maximise the likelihood of the lines' labels by gradient steps, all texts side by side."""
     order = np.argsort(text, kind="stable")
     features, text, content = features[order], text[order], content[order]
+    place = np.arange(len(text)) - np.searchsorted(text, text)
+    text = text * (place.max(initial=0) // CHAIN_LINES + 1) + place // CHAIN_LINES
     _, start, length = np.unique(text, return_index=True, return_counts=True)
     by_length = np.argsort(-length, kind="stable")
     start, length = start[by_length], length[by_length]

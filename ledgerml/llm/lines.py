@@ -13,7 +13,8 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     A window is ``window`` consecutive \n-separated lines of one document, of which one
     at least has a word. Of equal windows the first stays, by id (null first) and then by
-    place in the text; the lines of all later ones go, and overlapping windows merge.
+    place in the text; the lines of all later ones go, and overlapping windows merge. Lines
+    that a later window shares with its own first one stay.
     Lines are compared exactly, by a hash of 96 bits.
 
     Returns all columns with ``text_col`` shortened, plus ``n_lines`` and
@@ -35,11 +36,13 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
               .select("__key", "at", F.xxhash64(*parts).alias("h"), F.hash(*parts).alias("g")))
     place = F.struct("__key", "at")
     repeated = hashed.groupBy("h", "g").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last")
+    # A repeat that overlaps the first window leaves that one's lines alone.
+    start = F.when(F.col("first.__key") == F.col("__key"), F.greatest("at", F.col("first.at") + window)).otherwise(F.col("at"))
     later = (hashed.join(repeated.drop("last"), ["h", "g"]).where(place != F.col("first"))
-             .groupBy("__key").agg(F.collect_set("at").alias("__at")))
+             .groupBy("__key").agg(F.collect_set(F.struct(start.alias("start"), "at")).alias("__at")))
 
     joined = keyed.select("__key", "__lines", *rest).join(later, "__key", "left")
-    covered = F.flatten(F.transform("__at", lambda at: F.sequence(at, at + (window - 1))))
+    covered = F.flatten(F.transform("__at", lambda w: F.sequence(w["start"], w["at"] + (window - 1))))
     kept = F.array_except(F.sequence(F.lit(0), F.size("__lines") - 1), covered)
     text = F.concat_ws("\n", F.transform(kept, lambda i: F.get(F.col("__lines"), i)))
     n_lines = F.greatest(F.size("__lines"), F.lit(0))

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -51,7 +52,7 @@ def test_repeated_lines_go_but_for_the_first(spark):
     texts = ["a\nb\nc\nd", "x\na\nb\nc\nd\ny", "a\nb", None, "", "\n\n\n\n", "b\nc\nd", "q\nq\nq\nq\nq"]
     found = {r.doc_id: (r.text, r.n_removed_lines) for r in lines.drop_repeated_lines(frame(spark, texts)).collect()}
     assert found == {0: ("a\nb\nc\nd", 0), 1: ("x\ny", 4), 2: ("a\nb", 0), 3: (None, 0), 4: ("", 0), 5: ("\n\n\n\n", 0),
-                     6: ("", 3), 7: ("q", 4)}
+                     6: ("", 3), 7: ("q\nq\nq", 2)}
 
 
 def test_words_one_bit_apart_share_a_near_codeword():
@@ -253,3 +254,23 @@ def test_languages_on_held_out_documents(spark, mid_dir):
     assert right > 0.95
     odd = {r.doc_id: r for r in language.identify_language(frame(spark, [*ODD_TEXTS, "12 !"]), model).collect()}
     assert all(odd[i].lang_pred == "und" and odd[i].score == 0 for i in (0, 1, 2, 10))
+
+
+def test_languages_without_anything_to_learn_from(spark):
+    empty = frame(spark, ["some text"]).limit(0).withColumn("lang", F.lit("en"))
+    model = language.fit_language_model(empty)
+    assert language.identify_language(empty, model).count() == 0
+    found = language.identify_language(frame(spark, ["some text", None]), model).collect()
+    assert [(r.lang_pred, r.score, r.certain) for r in found] == [("und", 0.0, False)] * 2
+
+
+def test_quality_model_learns_from_a_very_long_text(spark):
+    rows = [(i, "A plain sentence of several words that ends well.\n" * 3 if i % 2 else "home | menu | login\n> # $ &\n" * 3) for i in range(40)]
+    rows.append((50, "\n".join(f"The line {i} says one more thing about the matter." for i in range(100_000))))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = docs.select("doc_id", F.when(F.col("doc_id") == 50, 1).otherwise(F.col("doc_id") % 2).alias("quality"))
+    start = time.perf_counter()
+    model = line_quality.fit_line_model(docs, labels)
+    assert time.perf_counter() - start < 60
+    found = {r.doc_id: r.content_share for r in line_quality.judge_quality(docs, model).collect()}
+    assert found[50] > 0.9 and found[0] < 0.1
