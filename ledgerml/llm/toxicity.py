@@ -2,8 +2,8 @@
 
 One model is fitted on toxic texts, one on ordinary ones. Each estimates the next byte
 from the few before it, less a discount for every pair of context and byte; what the
-discount frees goes to a shared estimate from shorter contexts, counted over the whole
-corpus. So an expression that neither class has seen often speaks for neither, while a
+discount frees goes to a shared estimate from shorter contexts: in how many different
+places of the whole corpus a byte follows them, not how often. So an expression that neither class has seen often speaks for neither, while a
 typical word stem tells in all of its forms. A text's score is the difference of its two
 log-likelihoods per byte, turned into a probability on texts the models have not seen.
 """
@@ -65,19 +65,26 @@ def _bucket(hashes: np.ndarray, size: int) -> np.ndarray:
 
 
 def shared_counts(docs: DataFrame, text_col: str = "text") -> np.ndarray:
-    """Occurrences of each short run of bytes over all texts; every task sums its own texts first."""
+    """In how many contexts each short run of bytes stands over all texts: its different preceding bytes.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SHARED_BUCKETS, dtype=np.int64)
+    Every task marks what its own texts hold, one bit for each preceding byte, so copies of a
+    text add nothing, here or later.
+    """
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before = np.zeros((SHARED_BUCKETS, 256), dtype=bool)
         for batch in batches:
             for _, _, data, offsets in tb.chunks(batch.column(0)):
-                runs = _Bytes(data, offsets, SHARED_ORDER).runs(SHARED_ORDER)
-                total += np.bincount(_bucket(runs, SHARED_BUCKETS), minlength=SHARED_BUCKETS)
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["bucket", "n"])
-
-    table = docs.select(text_col).mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
-    found = table.toPandas()
+                b = _Bytes(data, offsets, SHARED_ORDER + 1)
+                before[_bucket(b.runs(SHARED_ORDER), SHARED_BUCKETS), _PLAIN[data[b.end - SHARED_ORDER - 1]]] = True
+        seen = np.flatnonzero(before.any(axis=1))
+        bits = np.packbits(before[seen], axis=1).view(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), *map(pa.array, np.ascontiguousarray(bits.T))], names=["bucket", *masks])
+
+    masks = ["m0", "m1", "m2", "m3"]
+    table = (docs.select(text_col).mapInArrow(mark, "bucket long, " + ", ".join(f"{m} long" for m in masks))
+             .groupBy("bucket").agg(*[F.bit_or(m).alias(m) for m in masks]))
+    found = table.select("bucket", sum(F.bit_count(m) for m in masks).alias("n")).toPandas()
     counts = np.zeros(SHARED_BUCKETS)
     counts[found["bucket"].to_numpy(np.int64)] = found["n"].to_numpy()
     return counts
