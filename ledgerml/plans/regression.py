@@ -1,26 +1,19 @@
-"""Disease-progression regression: boosted trees, staged loss, importances, cross-validation, report.
-
-Spark's boosting fits its first tree to the label at weight 1 and later trees
-to the negative gradient of the squared error, 2 x residual. The label is
-centred on the training mean (so boosting starts from the mean) and the step
-is halved, so each later tree moves the fit by ``learning_rate`` x residual.
-"""
+"""Disease-progression regression: boosted trees, staged loss, importances, cross-validation, report."""
 
 from __future__ import annotations
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerml.functions.numeric import seeded_hash
 from ledgerml.operators import metrics, selection
+from ledgerml.operators.boosting import BoostedTrees, fit_boosted
 from ledgerml.operators.ranking import rank_rows
 from ledgerml.plans.patients import MEASURES
 from ledgerml.session import fresh_dir, materialize
 from ledgerml.sources.files import write_table
-from ledgerml.sources.models import fingerprint, save_model, stored_model
-from ledgerml.sources.tables import read_table, sized_for_iteration, table_path
+from ledgerml.sources.models import fingerprint, stored_model
+from ledgerml.sources.tables import read_table, table_path
 
 FEATURES = ["age", "is_male", "bmi", "bp", "tc", "ldl", "hdl", "tch", "ltg", "glu"]
 SEED = 0
@@ -33,44 +26,8 @@ def load_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     return p.where(F.greatest(*[F.col(c).isNull().cast("int") for c in MEASURES]) == 0)
 
 
-class BoostedRegressor:
-    """Squared-loss boosting from the training mean (see module notes)."""
-
-    def __init__(self, n_trees: int = 500, learning_rate: float = 0.1, max_depth: int = 3, seed: int = SEED):
-        self.n_trees, self.learning_rate, self.max_depth, self.seed = n_trees, learning_rate, max_depth, seed
-        self.assembler = VectorAssembler(inputCols=FEATURES, outputCol="__features")
-        self.mean = None
-        self.model: GBTRegressionModel | None = None
-
-    def _prepared(self, df: DataFrame, label: str) -> DataFrame:
-        return self.assembler.transform(df).withColumn("__y", F.col(label) - F.lit(self.mean))
-
-    def fit(self, train: DataFrame, label: str = "progression") -> "BoostedRegressor":
-        self.mean = train.select(F.avg(label)).first()[0]
-        gbt = GBTRegressor(featuresCol="__features", labelCol="__y", maxIter=self.n_trees, maxDepth=self.max_depth,
-                           stepSize=self.learning_rate / 2, seed=self.seed, lossType="squared")
-        self.model = gbt.fit(materialize(sized_for_iteration(self._prepared(train, label))))
-        return self
-
-    def predict(self, df: DataFrame, name: str = "prediction", label: str = "progression") -> DataFrame:
-        out = self.model.transform(self.assembler.transform(df))
-        return out.select(*[F.col(c) for c in df.columns], (F.col("prediction") + F.lit(self.mean)).alias(name))
-
-    def staged_mse(self, df: DataFrame, label: str = "progression") -> list[float]:
-        return list(self.model.evaluateEachIteration(self._prepared(df, label), "squared"))
-
-    def save(self, path: str) -> None:
-        """The boosted trees and the training mean they start from."""
-        save_model(self.model, f"{path}/gbt")
-        SparkSession.getActiveSession().createDataFrame([(float(self.mean),)], "mean double").write.mode(
-            "overwrite").parquet(f"{path}/mean")
-
-    @classmethod
-    def load(cls, path: str, **params) -> "BoostedRegressor":
-        out = cls(**params)
-        out.model = GBTRegressionModel.load(f"{path}/gbt")
-        out.mean = SparkSession.getActiveSession().read.parquet(f"{path}/mean").first()[0]
-        return out
+# Squared-error boosting without a penalty on leaves: each step is a share of the mean residual.
+SQUARED = dict(loss="squared", depth=3, penalty=0.0, least=1.0)
 
 
 def _split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -83,9 +40,8 @@ def fit_progression_model(spark: SparkSession, data_dir: str, n_trees: int = 500
     train, test = _split(spark, data_dir)
     key = f"{fingerprint(spark, [table_path(data_dir, 'patients')])}-{n_trees}-0.1-3-{SEED}"
     model = stored_model(spark, "progression-gbt", key,
-                         fit=lambda: BoostedRegressor(n_trees=n_trees).fit(train),
-                         save=lambda m, path: m.save(path),
-                         load=lambda path: BoostedRegressor.load(path, n_trees=n_trees))
+                         fit=lambda: fit_boosted(train, FEATURES, "progression", rounds=n_trees, rate=0.1, **SQUARED)[0],
+                         save=lambda m, path: m.save(spark, path), load=lambda path: BoostedTrees.load(spark, path))
     return model, train, test
 
 
@@ -93,24 +49,23 @@ def patient_gbt(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """Boosted trees (500 x depth 3, rate 0.1) for progression; predictions for held-out patients."""
     output_dir = output_dir or fresh_dir(spark, "patient-gbt")
     model, _, test = fit_progression_model(spark, data_dir, n_trees)
-    out = model.predict(test).select("patient_id", "progression", "prediction")
+    out = model.predict(test, FEATURES).select("patient_id", "progression", "prediction")
     base = output_dir.rstrip("/")
     write_table(metrics.regression_metrics(out, "progression", "prediction"), f"{base}/test_metrics")
-    model.save(f"{base}/progression_model")
+    model.save(spark, f"{base}/progression_model")
     return out
 
 
 def patient_staged_loss(spark: SparkSession, data_dir: str, n_trees: int = 500) -> DataFrame:
     """Training and test MSE after each boosting round."""
     model, train, test = fit_progression_model(spark, data_dir, n_trees)
-    tr, te = model.staged_mse(train), model.staged_mse(test)
+    tr, te = (model.staged_loss(rows, FEATURES, "progression") for rows in (train, test))
     rows = [(i + 1, float(a), float(b)) for i, (a, b) in enumerate(zip(tr, te))]
     return spark.createDataFrame(rows, "round int, train_mse double, test_mse double")
 
 
-def importance_table(spark: SparkSession, model: BoostedRegressor) -> DataFrame:
-    imp = model.model.featureImportances.toArray()
-    ranked = sorted(zip(FEATURES, imp), key=lambda t: (-t[1], t[0]))
+def importance_table(spark: SparkSession, model: BoostedTrees) -> DataFrame:
+    ranked = sorted(zip(FEATURES, model.importances(len(FEATURES))), key=lambda t: (-t[1], t[0]))
     return spark.createDataFrame([(f, float(v), i + 1) for i, (f, v) in enumerate(ranked)],
                                  "feature string, importance double, rank int")
 
@@ -121,30 +76,25 @@ def patient_feature_importance(spark: SparkSession, data_dir: str, n_trees: int
     return importance_table(spark, model)
 
 
-def permutation_drops(model: BoostedRegressor, test: DataFrame, repeats: int = 30, seed: int = SEED) -> DataFrame:
+def permutation_drops(model: BoostedTrees, test: DataFrame, repeats: int = 30, seed: int = SEED) -> DataFrame:
     """Drop in test R^2 when one feature is permuted among the test rows, per feature and repeat.
 
     The test rows are numbered by id once, and once per repeat by a seeded random draw; the
     row at id-rank r takes a feature's value from the row at draw-rank r. All features of a
-    repeat follow the same draw, each in its own copy of the rows, and all copies are scored
-    in one pass of the model.
+    repeat follow the same draw.
     """
     base = test.select("patient_id", "progression", *FEATURES)
     numbered = rank_rows(base, ["patient_id"], name="__pos")
     draws = base.select(F.explode(F.array(*[F.lit(r) for r in range(repeats)])).alias("repeat"), "patient_id",
-                        F.struct(*FEATURES).alias("__donor"))
+                        F.array(*[F.col(f).cast("double") for f in FEATURES]).alias("given"))
     draws = draws.withColumn("__draw", seeded_hash(seed, F.concat_ws(":", "repeat", "patient_id")))
-    donors = rank_rows(draws, ["__draw", "patient_id"], groups=["repeat"], name="__pos").select("repeat", "__pos", "__donor")
-    copies = numbered.join(donors, "__pos").withColumn("feature", F.explode(F.array(*[F.lit(f) for f in FEATURES])))
-    swapped = copies.select("patient_id", "progression", "feature", "repeat",
-                            *[F.when(F.col("feature") == f, F.col(f"__donor.{f}")).otherwise(F.col(f)).alias(f)
-                              for f in FEATURES])
-    scored = model.predict(swapped)
-    r2 = metrics.regression_metrics(model.predict(base), "progression", "prediction").select("r2").first()[0]
-    per = scored.groupBy("feature", "repeat").agg(
-        (F.lit(1.0) - F.avg(F.pow(F.col("progression") - F.col("prediction"), 2)) / F.var_pop("progression"))
-        .alias("r2"))
-    return per.select("feature", "repeat", (F.lit(r2) - F.col("r2")).alias("drop"))
+    donors = (rank_rows(draws, ["__draw", "patient_id"], groups=["repeat"], name="__pos").groupBy("__pos")
+              .agg(F.sort_array(F.collect_list(F.struct("repeat", "given"))).alias("__donors")))
+    given = numbered.join(donors, "__pos").withColumn("__given", F.flatten(F.transform("__donors", lambda d: d["given"])))
+    permuted = model.permuted_squares(given, FEATURES, "progression", "__given", repeats)
+    r2 = metrics.regression_metrics(model.predict(base, FEATURES), "progression", "prediction").select("r2").first()[0]
+    spread = base.select(F.var_pop("progression")).first()[0]
+    return permuted.select("feature", "repeat", (F.lit(r2) - (1 - F.col("mse") / F.lit(spread))).alias("drop"))
 
 
 def patient_permutation_importance(spark: SparkSession, data_dir: str, repeats: int = 30,
@@ -156,20 +106,23 @@ def patient_permutation_importance(spark: SparkSession, data_dir: str, repeats:
 
 
 def cv_mae(spark: SparkSession, data_dir: str, k: int = 5, n_trees: int = 200, learning_rate: float = 0.05) -> DataFrame:
-    """Per fold: held-out rows and MAE of a boosted model fitted on the other folds."""
+    """Per fold: held-out rows and MAE of a boosted model fitted on the other folds; all are fitted side by side."""
     data = materialize(selection.assign_folds(load_patients(spark, data_dir), "patient_id", k, SEED))
+    key = f"{fingerprint(spark, [table_path(data_dir, 'patients')])}-{n_trees}-{learning_rate}-3-{SEED}-{k}"
+
+    def save(models: list[BoostedTrees], path: str) -> None:
+        for fold, model in enumerate(models):
+            model.save(spark, f"{path}/{fold}")
+
+    models = stored_model(spark, "progression-cv", key, save=save,
+                          fit=lambda: fit_boosted(data, FEATURES, "progression", rounds=n_trees, rate=learning_rate, fold_col="fold",
+                                                  folds=k, **SQUARED),
+                          load=lambda path: [BoostedTrees.load(spark, f"{path}/{fold}") for fold in range(k)])
     rows = []
-    base_key = f"{fingerprint(spark, [table_path(data_dir, 'patients')])}-{n_trees}-{learning_rate}-3-{SEED}-{k}"
-    for f in range(k):
-        train, held = data.where(F.col("fold") != f), data.where(F.col("fold") == f)
-        model = stored_model(spark, "progression-cv", f"{base_key}-{f}",
-                             fit=lambda: BoostedRegressor(n_trees=n_trees, learning_rate=learning_rate).fit(train),
-                             save=lambda m, path: m.save(path),
-                             load=lambda path: BoostedRegressor.load(path, n_trees=n_trees,
-                                                                     learning_rate=learning_rate))
-        m = model.predict(held).agg(F.count(F.lit(1)).alias("n"),
-                                    F.avg(F.abs(F.col("progression") - F.col("prediction"))).alias("mae")).first()
-        rows.append((f, int(m["n"]), float(m["mae"]) if m["mae"] is not None else None))
+    for fold, model in enumerate(models):
+        m = model.predict(data.where(F.col("fold") == fold), FEATURES).agg(
+            F.count(F.lit(1)).alias("n"), F.avg(F.abs(F.col("progression") - F.col("prediction"))).alias("mae")).first()
+        rows.append((fold, int(m["n"]), float(m["mae"]) if m["mae"] is not None else None))
     return spark.createDataFrame(rows, "fold int, n bigint, mae double")
 
 
@@ -187,7 +140,7 @@ def patient_regression_report(spark: SparkSession, data_dir: str, output_dir: st
     output_dir = output_dir or fresh_dir(spark, "patient-regression-report")
     from ledgerml.plans import patients
     model, train, test = fit_progression_model(spark, data_dir)
-    scored = model.predict(test)
+    scored = model.predict(test, FEATURES)
     m = metrics.regression_metrics(scored, "progression", "prediction").first()
     b = patients.patient_baseline(spark, data_dir).first()
     cv = cv_mae(spark, data_dir)
@@ -207,9 +160,9 @@ def patient_regression_report(spark: SparkSession, data_dir: str, output_dir: st
     perm = permutation_drops(model, materialize(test)).groupBy("feature").agg(
         F.avg("drop").alias("mean_drop"), F.stddev_pop("drop").alias("std_drop"))
     write_table(perm, f"{base}/permutation_importance")
-    tr, te = model.staged_mse(train), model.staged_mse(test)
+    tr, te = (model.staged_loss(rows, FEATURES, "progression") for rows in (train, test))
     write_table(spark.createDataFrame([(i + 1, float(a), float(c)) for i, (a, c) in enumerate(zip(tr, te))],
                                       "round int, train_mse double, test_mse double"), f"{base}/staged_loss")
-    model.save(f"{base}/progression_model")
+    model.save(spark, f"{base}/progression_model")
     write_table(report, f"{base}/report")
     return report

@@ -1,3 +1,6 @@
+import numpy as np
+
+from ledgerml.operators.boosting import fit_boosted
 from ledgerml.plans import patients, regression
 
 
@@ -15,13 +18,21 @@ def test_progression_model_laws(spark, mid_dir):
     assert sorted(r.rank for r in imp) == list(range(1, 11))
 
 
-def test_permutation_importance_shape(spark, small_dir):
-    rows = regression.patient_permutation_importance(spark, small_dir, repeats=3, n_trees=30).collect()
-    assert len(rows) == 10 and all(r.std_drop >= 0 for r in rows)
+def test_permuted_noise_costs_nothing(spark):
+    # Progression made up from the mass index alone; all other measures are noise.
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=(400, 10))
+    x[:, regression.FEATURES.index("bmi")] += np.arange(400) % 7
+    rows = [(i, *map(float, v), float(v[regression.FEATURES.index("bmi")])) for i, v in enumerate(x)]
+    data = spark.createDataFrame(rows, ["patient_id", *regression.FEATURES, "progression"])
+    model, = fit_boosted(data, regression.FEATURES, "progression", rounds=20, rate=0.3, **regression.SQUARED)
+    drops = regression.permutation_drops(model, data, repeats=3).toPandas()
+    assert len(drops) == 30 and sorted(drops["repeat"].unique()) == [0, 1, 2]
+    mean = drops.groupby("feature")["drop"].mean()
+    assert mean["bmi"] > 1.5 and mean.drop("bmi").abs().max() < 0.01
 
 
 def test_patient_ols_matches_numpy(spark, mid_dir):
-    import numpy as np
     import pandas as pd
     df = pd.read_parquet(f"{mid_dir}/patients.parquet").drop_duplicates()
     df = df.dropna(subset=patients.NUMERIC)
