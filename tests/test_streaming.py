@@ -90,3 +90,22 @@ def test_stream_jobs_match_duckdb_queries(spark, mid_dir):
                      (streams.price_stream_last_close, streams.PRICE_STREAM_LAST_CLOSE_SQL),
                      (streams.invoice_latest, streams.INVOICE_LATEST_SQL)]:
         assert_matches_sql(job(spark, mid_dir), sql, mid_dir, rel=1e-9, abs_=1e-6)
+
+
+def test_upsert_rewrites_only_touched_buckets(spark, tmp_path):
+    root = str(tmp_path / "table")
+    rows = spark.range(1000).selectExpr("id", "1 as v", "'a' as s")
+    merge.upsert(rows, root, ["id"], ["v"], buckets=16)
+    merge.upsert(rows.where("id = 7").selectExpr("id", "2 as v", "'b' as s"), root, ["id"], ["v"], version=1, buckets=99)
+    merge.upsert(rows.where("id = 7").selectExpr("id", "2 as v", "'b' as s"), root, ["id"], ["v"], version=1)
+    assert len(list((tmp_path / "table").glob("version=*0/data/__bucket=*"))) == 16
+    assert len(list((tmp_path / "table").glob("version=*1/data/__bucket=*"))) == 1
+    merge.upsert(rows.limit(0), root, ["id"], ["v"])
+    found = {r.id: (r.v, r.s) for r in merge.read_table(spark, root, rows.schema).collect()}
+    assert found == {i: (2, "b") if i == 7 else (1, "a") for i in range(1000)}
+
+
+def test_upsert_into_a_table_without_rows(spark, tmp_path):
+    root, rows = str(tmp_path / "table"), spark.range(5).selectExpr("id", "1 as v")
+    assert merge.upsert(rows.limit(0), root, ["id"], ["v"]) == 0 and merge.read_table(spark, root, rows.schema).count() == 0
+    assert merge.upsert(rows, root, ["id"], ["v"]) == 1 and merge.read_table(spark, root, rows.schema).count() == 5
