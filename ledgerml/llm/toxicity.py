@@ -92,7 +92,7 @@ def shared_counts(docs: DataFrame, text_col: str = "text") -> np.ndarray:
 
 @dataclass(frozen=True)
 class _Sample:
-    """The different runs in the sampled texts, with their counts in either class."""
+    """The different runs in the sampled texts, and in how many texts of either class each stands."""
 
     run: np.ndarray  # bucket of the run
     context: np.ndarray  # number of its context among the different contexts
@@ -105,8 +105,11 @@ class _Sample:
         parts = []
         for begin, end, data, offsets in tb.chunks(texts):
             b = _Bytes(data, offsets, ORDER)
-            run, first, which = np.unique(b.runs(ORDER), return_index=True, return_inverse=True)
-            toxic = np.bincount(which, weights=y[begin:end][b.text], minlength=len(run))
+            # A text counts each of its runs once, or one very long text would speak for its whole class.
+            _, own = np.unique(b.runs(ORDER) + tb.mix(b.text.astype(np.uint64) + np.uint64(1)), return_index=True)
+            run, first, which = np.unique(b.runs(ORDER)[own], return_index=True, return_inverse=True)
+            first = own[first]
+            toxic = np.bincount(which, weights=y[begin:end][b.text[own]], minlength=len(run))
             parts.append((run, b.runs(ORDER - 1, 1)[first], b.runs(SHARED_ORDER)[first], b.runs(SHARED_ORDER - 1, 1)[first],
                           np.bincount(which, minlength=len(run)) - toxic, toxic))
         run, context, short, short_context, *by_class = (np.concatenate(p) for p in zip(*parts))
