@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerml.operators.forest import RandomForest
+from ledgerml.operators.forest import Forest
 from ledgerml.operators.neighbors import knn_join
 from ledgerml.plans import invoice_models, invoices, streams
 
@@ -14,7 +14,7 @@ from ledgerml.plans import invoice_models, invoices, streams
 def test_forest_is_the_same_wherever_nodes_are_grown(spark):
     value = lambda i, n: F.pmod(F.xxhash64(F.lit(i), "id"), F.lit(n)).cast("double")
     rows = spark.range(1500).select("id", value(0, 30).alias("a"), value(1, 9).alias("b"), value(2, 50).alias("y"))
-    found = [RandomForest.fit(rows, ["a", "b"], "y", ["id"], 3, 1, hand_over).predict(rows, ["a", "b"]).orderBy("id").collect()
+    found = [Forest.fit(rows, ["a", "b"], "y", ["id"], 3, 1, hand_over).predict(rows, ["a", "b"]).orderBy("id").collect()
              for hand_over in (10**6, 300)]
     assert found[0] == found[1]
 
@@ -64,6 +64,6 @@ def test_tree_grid_tells_many_customers_apart(spark):
 def test_cut_trees_do_not_depend_on_where_they_grow(spark, limits):
     rows = spark.range(600).select("id", (F.col("id") % 37).alias("a"), (F.col("id") % 11).alias("b"),
                                    F.pmod(F.xxhash64("id"), F.lit(100)).cast("double").alias("y"))
-    found = [RandomForest.fit(rows, ["a", "b"], "y", [], 1, 1, hand_over, every_row=True)
-             .predict(rows, ["a", "b"], "p", *limits).orderBy("id").toPandas()["p"] for hand_over in (100, 10_000)]
+    found = [Forest.fit(rows, ["a", "b"], "y", hand_over=hand_over).predict_limited(rows, ["a", "b"], [limits], "p")
+             .orderBy("id").selectExpr("p[0] as p").toPandas()["p"] for hand_over in (100, 10_000)]
     assert np.allclose(*found)
