@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerml.sources.quoted import read_records
+
 # Fields that pandas reads as missing.
 MISSING_TOKENS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>",
                   "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"]
@@ -17,13 +19,14 @@ def read_delimited(spark: SparkSession, path: str, sep: str = ",", names: Sequen
     """All columns as text, with missing tokens as null and any other field unchanged.
 
     Without ``names`` the first line is the header, stripped of surrounding white space. Quoted
-    fields may hold line breaks, so each file is read by one task: deliver large exports in parts.
+    fields may hold line breaks; large files are still read by many tasks.
     """
-    reader = spark.read.options(sep=sep, header=names is None, quote='"', escape='"', multiLine=True)
-    if names is not None:
-        reader = reader.schema(", ".join(f"`{n}` string" for n in names))
-    raw = reader.csv(path)
-    raw = raw.toDF(*[c.strip() for c in raw.columns])
+    options = {"sep": sep, "quote": '"', "escape": '"', "multiLine": "true"}
+    header = names is None
+    if header:
+        names = [c.strip() for c in spark.read.options(header=True, **options).csv(path).columns]
+    fields = F.from_csv("record", ", ".join(f"c{i} string" for i in range(len(names))), options)
+    raw = read_records(spark, path, sep, header).select(fields.alias("fields")).select("fields.*").toDF(*names)
     return raw.select([F.when(~F.col(f"`{c}`").isin(MISSING_TOKENS), F.col(f"`{c}`")).alias(c) for c in raw.columns])
 
 
