@@ -90,7 +90,8 @@ def permutation_drops(model: BoostedTrees, test: DataFrame, repeats: int = 30, s
     draws = draws.withColumn("__draw", seeded_hash(seed, F.concat_ws(":", "repeat", "patient_id")))
     donors = (rank_rows(draws, ["__draw", "patient_id"], groups=["repeat"], name="__pos").groupBy("__pos")
               .agg(F.sort_array(F.collect_list(F.struct("repeat", "given"))).alias("__donors")))
-    given = numbered.join(donors, "__pos").withColumn("__given", F.flatten(F.transform("__donors", lambda d: d["given"])))
+    # Donors look small to the planner, which doesn't know how long the lists are; broadcasting them would fill the driver.
+    given = numbered.join(donors.hint("merge"), "__pos").withColumn("__given", F.flatten(F.transform("__donors", lambda d: d["given"])))
     permuted = model.permuted_squares(given, FEATURES, "progression", "__given", repeats)
     r2 = metrics.regression_metrics(model.predict(base, FEATURES), "progression", "prediction").select("r2").first()[0]
     spread = base.select(F.var_pop("progression")).first()[0]

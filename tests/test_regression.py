@@ -42,3 +42,9 @@ def test_patient_ols_matches_numpy(spark, mid_dir):
     assert abs(got["intercept"] - beta[0]) <= 1e-6 * max(1, abs(beta[0]))
     for name, b in zip(patients.MEASURES, beta[1:]):
         assert abs(got[name] - b) <= 1e-6 * max(1, abs(b))
+
+
+def test_permuted_values_are_not_sent_through_the_driver(spark, small_dir):
+    model, _, test = regression.fit_progression_model(spark, small_dir, n_trees=3)
+    plan = regression.permutation_drops(model, test, repeats=2)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [__pos" in plan and "BroadcastHashJoin [__pos" not in plan
