@@ -25,6 +25,8 @@ from ledgerml.sources.tables import sized_for_iteration
 MAX_VALUES = 256
 # Rounds after which the rows' predictions are stored anew; the trees since then are applied in every pass.
 STORE_EVERY = 25
+# Sums of up to so many tasks are added up where the splits are chosen; those of more meet in a shuffle first.
+COLLECTED_TASKS = 32
 
 
 def _derivatives(loss: str, y: np.ndarray, margin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -36,10 +38,15 @@ def _derivatives(loss: str, y: np.ndarray, margin: np.ndarray) -> tuple[np.ndarr
 
 def _leaves(columns: np.ndarray, feature: np.ndarray, threshold: np.ndarray, levels: int) -> np.ndarray:
     """Place of each row among the 2**levels nodes of that depth; ``columns`` holds one row per feature."""
-    at, rows = np.zeros(columns.shape[1], dtype=np.int64), np.arange(columns.shape[1])
+    at, turns = np.zeros(columns.shape[1], dtype=np.int64), []
     for level in range(levels):
-        node = at + (1 << level) - 1
-        at = 2 * at + (columns[feature[node], rows] > threshold[node])
+        # Whole columns are compared for every node, which is faster than looking up each row's own node.
+        nodes = range((1 << level) - 1, (2 << level) - 1)
+        right = [columns[feature[node]] > threshold[node].item() for node in nodes]
+        for turn in reversed(turns):
+            right = [np.where(turn, high, low) for low, high in zip(right[::2], right[1::2])]
+        turns.append(right[0])
+        at = 2 * at + right[0]
     return at
 
 
@@ -191,6 +198,7 @@ def fit_boosted(train: DataFrame, features: Sequence[str], label: str, loss: str
     rows = train.select(*[F.col(f).cast("double").alias(n) for f, n in zip(features, names)], F.col(label).cast("double").alias("y"),
                         (F.col(fold_col) if fold_col else F.lit(-1)).cast("int").alias("fold"))
     rows = materialize(sized_for_iteration(rows))
+    tasks = spark.sparkContext.defaultParallelism
     models, cuts = max(1, folds), thresholds(rows, names)
     n_cuts = np.array([len(c) for c in cuts])
     width, n_features = int(n_cuts.max(initial=0)) + 1, len(names)
@@ -219,7 +227,8 @@ def fit_boosted(train: DataFrame, features: Sequence[str], label: str, loss: str
 
     # Blocks of encoded rows with their predictions so far, which every pass reads and few passes replace.
     work_root(spark)
-    blocks = materialize(rows.mapInPandas(encode, "codes binary, y binary, fold binary")).rdd.map(unpack).persist()
+    # More of them than can run at once would only add to what a pass costs whatever the rows.
+    blocks = materialize(rows.mapInPandas(encode, "codes binary, y binary, fold binary").coalesce(tasks)).rdd.map(unpack).persist()
     shape, recent, grown = (n_features, width, 2), [], []
 
     def gather(trees: list[tuple], feature: np.ndarray, cut: np.ndarray, level: int):
@@ -229,20 +238,27 @@ def fit_boosted(train: DataFrame, features: Sequence[str], label: str, loss: str
                 codes, y, used, _ = block
                 margins = moved(block, trees)
                 for m in range(models):
-                    g, h = _derivatives(loss, y[used[m]], margins[m][used[m]])
-                    own = codes[:, used[m]]
-                    place = (_leaves(own, feature[m], cut[m], level) * n_features + np.arange(n_features)[:, None]) * width + own
-                    for i, d in enumerate((g, h)):
-                        out[m, ..., i] += np.bincount(place.ravel(), np.tile(d, n_features), out[m, ..., i].size).reshape(-1, *shape[:2])
+                    everything = used[m].all()
+                    own, real, margin = (codes, y, margins[m]) if everything else (codes[:, used[m]], y[used[m]], margins[m][used[m]])
+                    first = _leaves(own, feature[m], cut[m], level) * width
+                    for i, d in enumerate(_derivatives(loss, real, margin)):
+                        for f in range(n_features):
+                            out[m, :, f, :, i] += np.bincount(first + own[f], d, width << level).reshape(-1, width)
             yield from ((f, out[:, :, f]) for f in range(n_features))
         return sums
 
     def best_splits(sums: RDD) -> list[np.ndarray]:
-        """Best split of each node by every feature; sums meet in one task a feature, and only splits are collected."""
+        """Best split of each node by every feature."""
+        best = lambda s: (s[0], _best_cut(s[1], n_cuts[s[0]], penalty, least))
         parts = sums.getNumPartitions()
-        if parts > 1:
-            sums = sums.reduceByKey(np.add, min(parts, n_features))
-        return [split for _, split in sorted(sums.map(lambda s: (s[0], _best_cut(s[1], n_cuts[s[0]], penalty, least))).collect(), key=lambda s: s[0])]
+        if parts > COLLECTED_TASKS:
+            found = sums.reduceByKey(np.add, n_features).map(best).collect()
+        else:
+            total: dict[int, np.ndarray] = {}
+            for f, part in sums.collect():
+                total[f] = total[f] + part if f in total else part
+            found = map(best, total.items())
+        return [split for _, split in sorted(found, key=lambda s: s[0])]
 
     for done in range(1, rounds + 1):
         feature, cut = np.zeros((models, (1 << depth) - 1), np.int64), np.zeros((models, (1 << depth) - 1), np.int64)

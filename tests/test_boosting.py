@@ -80,3 +80,18 @@ def test_features_with_many_values_are_cut_at_quantiles(spark):
     rows = spark.range(5000).selectExpr("cast(id as double) as x0", "cast(id % 7 as double) as x1", "cast(null as double) as x2")
     many, few, none = boosting.thresholds(rows, ["x0", "x1", "x2"])
     assert 200 < len(many) < 256 and np.diff(many).max() < 60 and few.tolist() == [0.5, 1.5, 2.5, 3.5, 4.5, 5.5] and len(none) == 0
+
+
+def test_sums_of_few_tasks_need_no_shuffle(spark, monkeypatch):
+    _, _, data = table(spark, "squared")
+    monkeypatch.setattr(boosting, "sized_for_iteration", lambda rows: rows.repartition(3))
+    sc, margins = spark.sparkContext, []
+    for tasks, stages in ((32, 1), (2, 2)):
+        monkeypatch.setattr(boosting, "COLLECTED_TASKS", tasks)
+        sc.setJobGroup(f"boosting-{tasks}", "fit")
+        (model,) = fit_boosted(data, FEATURES, "y", "squared", rounds=3)
+        tracker = sc.statusTracker()
+        assert len(tracker.getJobInfo(max(tracker.getJobIdsForGroup(f"boosting-{tasks}"))).stageIds) == stages
+        margins.append(model.value)
+    sc.setLocalProperty("spark.jobGroup.id", None)
+    assert margins[0] == pytest.approx(margins[1])
