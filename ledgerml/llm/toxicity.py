@@ -29,6 +29,12 @@ SHARED_ORDER = 3
 BUCKETS = 1 << 20
 SHARED_BUCKETS = 1 << 17
 
+# The 256 bytes that may precede a run, as bits.
+MASKS = ["m0", "m1", "m2", "m3"]
+
+# Text that a task hashes at a time; its hashes take some 60 times as much memory.
+CHUNK_BYTES = 1 << 17
+
 DISCOUNT = 0.75
 
 # Added to a text's length when its log-likelihoods are normalised: a few words prove little.
@@ -64,27 +70,27 @@ def _bucket(hashes: np.ndarray, size: int) -> np.ndarray:
     return (hashes & np.uint64(size - 1)).astype(np.int64)
 
 
+def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes that precede each short run in the texts of one task, as 256 bits in four numbers."""
+    before = np.zeros((SHARED_BUCKETS, 256), dtype=bool)
+    for batch in batches:
+        for _, _, data, offsets in tb.chunks(batch.column(0), CHUNK_BYTES):
+            b = _Bytes(data, offsets, SHARED_ORDER + 1)
+            before[_bucket(b.runs(SHARED_ORDER), SHARED_BUCKETS), _PLAIN[data[b.end - SHARED_ORDER - 1]]] = True
+    bits = np.packbits(before, axis=1).view(np.int64)
+    seen = np.flatnonzero(bits.any(axis=1))
+    yield pa.RecordBatch.from_arrays([pa.array(seen), *map(pa.array, np.ascontiguousarray(bits[seen].T))], names=["bucket", *MASKS])
+
+
 def shared_counts(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     """In how many contexts each short run of bytes stands over all texts: its different preceding bytes.
 
     Every task marks what its own texts hold, one bit for each preceding byte, so copies of a
     text add nothing, here or later.
     """
-
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = np.zeros((SHARED_BUCKETS, 256), dtype=bool)
-        for batch in batches:
-            for _, _, data, offsets in tb.chunks(batch.column(0)):
-                b = _Bytes(data, offsets, SHARED_ORDER + 1)
-                before[_bucket(b.runs(SHARED_ORDER), SHARED_BUCKETS), _PLAIN[data[b.end - SHARED_ORDER - 1]]] = True
-        seen = np.flatnonzero(before.any(axis=1))
-        bits = np.packbits(before[seen], axis=1).view(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), *map(pa.array, np.ascontiguousarray(bits.T))], names=["bucket", *masks])
-
-    masks = ["m0", "m1", "m2", "m3"]
-    table = (docs.select(text_col).mapInArrow(mark, "bucket long, " + ", ".join(f"{m} long" for m in masks))
-             .groupBy("bucket").agg(*[F.bit_or(m).alias(m) for m in masks]))
-    found = table.select("bucket", sum(F.bit_count(m) for m in masks).alias("n")).toPandas()
+    table = (docs.select(text_col).mapInArrow(_mark, "bucket long, " + ", ".join(f"{m} long" for m in MASKS))
+             .groupBy("bucket").agg(*[F.bit_or(m).alias(m) for m in MASKS]))
+    found = table.select("bucket", sum(F.bit_count(m) for m in MASKS).alias("n")).toPandas()
     counts = np.zeros(SHARED_BUCKETS)
     counts[found["bucket"].to_numpy(np.int64)] = found["n"].to_numpy()
     return counts
@@ -149,7 +155,7 @@ class ToxicityModel:
     def margins(self, column: pa.Array) -> np.ndarray:
         """Difference of the log-likelihoods per byte of each text; 0 for texts shorter than a run."""
         out = np.zeros(len(column))
-        for first, end, data, offsets in tb.chunks(column):
+        for first, end, data, offsets in tb.chunks(column, CHUNK_BYTES):
             b = _Bytes(data, offsets, ORDER)
             gain = self.by_run[_bucket(b.runs(ORDER), BUCKETS)]
             new = np.flatnonzero(np.isnan(gain))

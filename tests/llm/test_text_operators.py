@@ -5,9 +5,11 @@ import os
 import random
 import re
 import time
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -274,3 +276,12 @@ def test_quality_model_learns_from_a_very_long_text(spark):
     assert time.perf_counter() - start < 60
     found = {r.doc_id: r.content_share for r in line_quality.judge_quality(docs, model).collect()}
     assert found[50] > 0.9 and found[0] < 0.1
+
+
+def test_toxicity_hashes_little_text_at_a_time():
+    texts = pa.array([f"text {i} made up for the test " * 40 for i in range(2000)])
+    tracemalloc.start()
+    marks = next(toxicity._mark([pa.RecordBatch.from_arrays([texts], names=["text"])]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert marks.num_rows > 100 and peak < 70e6
