@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DateType, NumericType, StringType, TimestampNTZType, TimestampType
 
 from ledgerml.functions.dates import date_parts, parse_timestamp
 from ledgerml.functions.numeric import parse_amount
@@ -21,6 +21,7 @@ from ledgerml.sources.tables import spread
 
 CANONICAL = ["invoice_id", "ts", "customer", "amount", "loaded_at"]
 CLEAN_COLUMNS = CANONICAL + ["year", "month", "day", "year_month"]
+_TS = "__ts"
 
 
 def normalize_headers(df: DataFrame) -> DataFrame:
@@ -43,18 +44,18 @@ def resolve_column(df: DataFrame, name: str, contains: Sequence[str] = ()) -> Da
     raise ValueError(f"column {name!r} not found; columns: {df.columns}")
 
 
-def _as_timestamp(df: DataFrame, column: str) -> Column:
-    dtype = df.schema[column].dataType
-    if isinstance(dtype, (TimestampNTZType, TimestampType, DateType)):
+def _as_timestamp(df: DataFrame, column: str, trimmed: bool = False) -> Column:
+    if isinstance(df.schema[column].dataType, (TimestampNTZType, TimestampType, DateType)):
         return F.col(column).cast("timestamp_ntz")
-    return parse_timestamp(trim_unicode(F.col(column).cast("string")))
+    text = F.col(column).cast("string")
+    return parse_timestamp(text if trimmed else trim_unicode(text))
 
 
-def _as_amount(df: DataFrame, column: str, default: float | None = 0.0) -> Column:
+def _as_amount(df: DataFrame, column: str, default: float | None = 0.0, trimmed: bool = False) -> Column:
     if isinstance(df.schema[column].dataType, NumericType):
         x = F.col(column).cast("double")
         return F.when(F.abs(x) < F.lit(float("inf")), x).otherwise(F.lit(default))
-    return parse_amount(trim_unicode(F.col(column)), default)
+    return parse_amount(F.col(column) if trimmed else trim_unicode(F.col(column)), default)
 
 
 def clean_invoices(raw: DataFrame, date_col: str = "inv_date", amount_col: str = "document_total",
@@ -81,15 +82,20 @@ def clean_invoices(raw: DataFrame, date_col: str = "inv_date", amount_col: str =
         df = number_rows(df, id_col).withColumn(id_col, F.col(id_col).cast("string"))
     if not df.isStreaming:
         df = spread(df)
+    # Parsing looks at a text many times, so it is trimmed before. A generator keeps the optimizer from
+    # copying the parsing into the filter and into every date part.
+    texts = [c for c in (date_col, amount_col) if isinstance(df.schema[c].dataType, StringType)]
+    df = df.withColumns({c: trim_unicode(c) for c in texts})
+    df = df.withColumn(_TS, F.explode(F.array(_as_timestamp(df, date_col, trimmed=True))))
     customer = (text_or_token(F.col(customer_col).cast("string"), null_token)
                 if customer_col in df.columns else F.lit(default_customer))
     loaded = (F.col(loaded_col).cast("timestamp_ntz") if loaded_col in df.columns
               else F.lit(None).cast("timestamp_ntz"))
     typed = df.select(
         text_or_token(F.col(id_col).cast("string"), null_token).alias("invoice_id"),
-        _as_timestamp(df, date_col).alias("ts"),
+        F.col(_TS).alias("ts"),
         customer.alias("customer"),
-        _as_amount(df, amount_col).alias("amount"),
+        _as_amount(df, amount_col, trimmed=amount_col in texts).alias("amount"),
         loaded.alias("loaded_at"),
     ).where(F.col("ts").isNotNull())
     return typed.select(*CANONICAL, *date_parts("ts"))
@@ -117,7 +123,6 @@ def trim_strings(df: DataFrame, null_token: str | None = None) -> DataFrame:
     With ``null_token``, missing strings become that text (as when text
     columns are converted with ``str``), so nameless rows form one group.
     """
-    from pyspark.sql.types import StringType
     cols = []
     for f in df.schema.fields:
         c = F.col(f"`{f.name}`")

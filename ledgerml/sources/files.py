@@ -26,7 +26,8 @@ def read_delimited(spark: SparkSession, path: str, sep: str = ",", names: Sequen
     if header:
         names = [c.strip() for c in spark.read.options(header=True, **options).csv(path).columns]
     fields = F.from_csv("record", ", ".join(f"c{i} string" for i in range(len(names))), options)
-    raw = read_records(spark, path, sep, header).select(fields.alias("fields")).select("fields.*").toDF(*names)
+    # As a generator each record is parsed once, whatever is done with its fields later.
+    raw = read_records(spark, path, sep, header).select(F.inline(F.array(fields))).toDF(*names)
     return raw.select([F.when(~F.col(f"`{c}`").isin(MISSING_TOKENS), F.col(f"`{c}`")).alias(c) for c in raw.columns])
 
 

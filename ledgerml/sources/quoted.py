@@ -81,12 +81,16 @@ def _cut(ends_inside: Callable[[str, bool], bool], entered: set[tuple[str, int]]
             return [(*key, part or BEGUN, "\n".join(held))] if held else []
 
         for batch in batches:
-            found = []
+            found, plain = [], []
             for new, lines in batch.groupby(["file", "start"], sort=False)["value"]:
                 if new != key:
                     found += rest()
                     key, inside, held, skip = new, new in entered, [], header and new[1] == 0
                     part = CONTINUED if inside else WHOLE
+                if not (inside or held or skip or any(ends_inside(line, False) for line in lines if '"' in line)):
+                    # Every line is a record.
+                    plain.append(lines[~lines.isin(["", "\r"])].index)
+                    continue
                 for line in lines:
                     held.append(line)
                     if '"' in line:
@@ -98,6 +102,8 @@ def _cut(ends_inside: Callable[[str, bool], bool], entered: set[tuple[str, int]]
                     if not blank and not skip:
                         found.append((*key, part, record))
                     skip, part, held = skip and blank, WHOLE, []
+            for rows in plain:
+                yield batch.loc[rows].rename(columns={"value": "record"}).assign(part=WHOLE)
             yield pd.DataFrame(found, columns=["file", "start", "part", "record"])
         yield pd.DataFrame(rest(), columns=["file", "start", "part", "record"])
     return cut

@@ -3,6 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerml.plans import imports
 from ledgerml.sources import files, quoted
 
 
@@ -51,3 +52,12 @@ def test_a_quote_that_never_closes_takes_the_rest_of_its_file(spark, tmp_path, s
 def test_empty_file(spark, tmp_path):
     (tmp_path / "empty.tsv").write_text("")
     assert files.read_tsv(spark, str(tmp_path / "empty.tsv"), ["label", "message"]).collect() == []
+
+
+def test_an_imported_record_and_its_date_are_parsed_once(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('INV No,Date,Customer Name,Document Total\n1, 2024-02-03 ,A,"1,5"\n\n2,2024-02-30,B,7\n3,2024-02-04,C,8\n')
+    found = imports.import_invoices(spark, str(tmp_path / "a.csv"))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    # One call for dates with a time of day and one for those without.
+    assert plan.count("from_csv(") == 1 and plan.count("try_make_timestamp_ntz(") == 2
+    assert sorted(map(tuple, found.select("invoice_id", "amount", "year_month").collect())) == [("1", 0.0, "2024-02"), ("3", 8.0, "2024-02")]
