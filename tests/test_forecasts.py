@@ -53,3 +53,19 @@ def test_customer_forecast_naive_rows_equal_naive_job(spark, small_dir):
     joined = chain.alias("c").join(naive.alias("n"), ["customer", "ds"])
     assert joined.where(F.col("c.yhat") != F.col("n.yhat")).count() == 0
     assert joined.count() == chain.count()
+
+
+def test_series_over_the_same_months_are_fitted_together_as_if_alone(spark):
+    draw = np.random.default_rng(5)
+    y = draw.gamma(2.0, 500.0, (40, 30))
+    y[3, 4], y[7] = np.nan, 0.0
+    together = forecasting.fit_additive_together(np.array(_month_ends(30)), y, 12)
+    assert np.isnan(together[3]).all() and (together[7] == 0).all()
+    rows = [(f"c{i}", d, float(v)) for i in range(40) if i != 3 for d, v in zip(_month_ends(30 - i % 3), y[i])]
+    out = forecasting.forecast_chain(spark.createDataFrame(rows, "customer string, ds date, y double"), 12, keys=["customer"]).toPandas()
+    assert len(out) == 39 * 12 and set(out["method"]) == {"additive"}
+    for i in (0, 1, 2, 7, 39):
+        n = 30 - i % 3
+        alone = forecasting.fit_additive(np.array(_month_ends(n)), y[i, :n], 12).iloc[n:]
+        found = out[out["customer"] == f"c{i}"].sort_values("ds")
+        assert list(found["ds"]) == list(alone["ds"]) and np.allclose(found["yhat"], alone["yhat"])
