@@ -24,11 +24,12 @@ def join_lookup(big: DataFrame, lookup: DataFrame, on: Sequence[str] | str, how:
 
     The lookup side is measured first. Up to ``max_broadcast_bytes`` it is
     broadcast, so the large side is not shuffled and a hot key costs nothing
-    extra. Above it, both sides are shuffled on the key and adaptive execution
-    splits skewed partitions of the large side (``spark.sql.adaptive.skewJoin``).
+    extra. Above it, both sides are shuffled on the key. Each task then keeps only its part
+    of the lookup in memory and streams the large side past it, so the rows of a hot key
+    are neither sorted nor held; adaptive execution splits skewed partitions further.
     """
     size = lookup.agg(_bytes(lookup)).first()[0] or 0
-    side = F.broadcast(lookup) if size <= max_broadcast_bytes else lookup
+    side = F.broadcast(lookup) if size <= max_broadcast_bytes else lookup.hint("shuffle_hash")
     return big.join(side, on=on, how=how)
 
 

@@ -1,5 +1,6 @@
 import numpy as np
 
+from ledgerml.operators import joins
 from ledgerml.operators.anomaly import IsolationForest, average_path
 from ledgerml.plans import anomalies
 
@@ -27,3 +28,12 @@ def test_planted_outliers_score_highest(spark):
     forest = IsolationForest(n_trees=50, psi=128, contamination=0.01, seed=3).fit(df, ["amount", "ratio"], ["id"])
     scored = forest.flag(df, ["amount", "ratio"]).orderBy("anomaly_score", ascending=False).limit(3).collect()
     assert {r.id for r in scored} == {2000, 2001, 2002}
+
+
+def test_rows_of_a_frequent_customer_are_not_sorted_to_find_their_mean(spark):
+    rows = spark.range(1000).selectExpr("if(id % 10 = 0, id, -1) AS customer", "id AS amount")
+    means = rows.groupBy("customer").avg("amount")
+    joined = joins.join_lookup(rows, means, "customer", max_broadcast_bytes=0)
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort " not in plan
+    assert joined.count() == 1000 and joined.where("customer = -1").select("avg(amount)").distinct().count() == 1
